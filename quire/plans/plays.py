@@ -16,6 +16,8 @@ from quire.functions import text as T
 from quire.operators.ranking import by_count, by_length, top_n_per_group
 from quire.operators.sentences import file_sentences
 from quire.operators.words import explode_words
+from quire.plans.sentences import CORPUS_SENTENCES_SQL
+from quire.plans.words import UTF16_LENGTH_SQL
 from quire.sources.tables import corpus_lines, listing, with_genre, with_play
 
 
@@ -226,3 +228,108 @@ def sample_lines_per_play(
     return lines.where(F.col("text").isNotNull() & (F.rand(seed) < F.lit(fraction))).select(
         "play_id", "file_id", "line_id", "line_no", "text"
     )
+
+
+# DuckDB SQL over the word and sentence CTEs: a file's play comes from the
+# de-duplicated listing; rows of unlisted or play-less files drop out.
+_PLAY_SQL = CORPUS_SENTENCES_SQL + r""",
+fp AS (SELECT DISTINCT file_id, play_id FROM corpus_files WHERE play_id IS NOT NULL),
+pw AS (SELECT fp.play_id, w.word FROM words w JOIN fp USING (file_id)),
+pc AS (SELECT play_id, word, count(*) AS occurrences FROM pw GROUP BY 1, 2),
+gw AS (SELECT p.genre, w.word FROM words w JOIN fp USING (file_id) LEFT JOIN plays p USING (play_id))
+"""
+_L = UTF16_LENGTH_SQL
+
+WORD_COUNTS_BY_PLAY_SQL = f"WITH {_PLAY_SQL} SELECT play_id, word, occurrences::BIGINT AS occurrences FROM pc"
+
+TOP_WORDS_PER_PLAY_SQL = f"""WITH {_PLAY_SQL},
+r AS (SELECT play_id, row_number() OVER (PARTITION BY play_id ORDER BY occurrences DESC, word) AS rank, word, occurrences FROM pc)
+SELECT play_id, rank::INTEGER AS rank, word, occurrences::BIGINT AS occurrences FROM r WHERE rank <= 5"""
+
+TOP_WORDS_PER_GENRE_SQL = f"""WITH {_PLAY_SQL},
+c AS (SELECT genre, word, count(*) AS occurrences FROM gw GROUP BY 1, 2),
+r AS (SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY occurrences DESC, word) AS rank, word, occurrences FROM c)
+SELECT genre, rank::INTEGER AS rank, word, occurrences::BIGINT AS occurrences FROM r WHERE rank <= 5"""
+
+LONGEST_WORDS_PER_PLAY_SQL = f"""WITH {_PLAY_SQL},
+v AS (SELECT DISTINCT play_id, word, {_L.format(s="word")} AS length FROM pw),
+r AS (SELECT play_id, row_number() OVER (PARTITION BY play_id ORDER BY length DESC, word DESC) AS rank, word, length FROM v)
+SELECT play_id, rank::INTEGER AS rank, word, length::BIGINT AS length FROM r WHERE rank <= 5"""
+
+LONGEST_WORDS_PER_GENRE_SQL = f"""WITH {_PLAY_SQL},
+v AS (SELECT DISTINCT genre, word, {_L.format(s="word")} AS length FROM gw),
+r AS (SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY length DESC, word DESC) AS rank, word, length FROM v)
+SELECT genre, rank::INTEGER AS rank, word, length::BIGINT AS length FROM r WHERE rank <= 5"""
+
+LONGEST_SENTENCES_PER_PLAY_SQL = f"""WITH {_PLAY_SQL},
+s AS (SELECT fp.play_id, sentence, {_L.format(s="sentence")} AS length FROM sentences JOIN fp USING (file_id)),
+r AS (SELECT play_id, row_number() OVER (PARTITION BY play_id ORDER BY length DESC, sentence DESC) AS rank, sentence, length FROM s)
+SELECT play_id, rank::INTEGER AS rank, sentence, length::BIGINT AS length FROM r WHERE rank <= 5"""
+
+SENTENCE_STATS_PER_PLAY_SQL = f"""WITH {_PLAY_SQL},
+s AS (SELECT fp.play_id, {_L.format(s="sentence")} AS length FROM sentences JOIN fp USING (file_id))
+SELECT play_id, count(*)::BIGINT AS sentences, avg(length)::DOUBLE AS mean_length, max(length)::BIGINT AS max_length
+FROM s GROUP BY play_id"""
+
+_COUNT = "coalesce((length(text) - length(replace(text, '{lit}', ''))) // {n}, 0)"
+
+STRUCTURE_COUNTERS_PER_PLAY_SQL = f"""WITH {_PLAY_SQL}
+SELECT fp.play_id, sum({_COUNT.format(lit='<ACT', n=4)})::BIGINT AS acts, sum({_COUNT.format(lit='<SCENE', n=6)})::BIGINT AS scenes,
+  sum({_COUNT.format(lit='<SPEECH', n=7)})::BIGINT AS speeches
+FROM corpus JOIN fp USING (file_id) GROUP BY 1"""
+
+_FILE_STATS_SQL = _PLAY_SQL + f""",
+listing AS (SELECT DISTINCT file_id, play_id, character FROM corpus_files),
+nw AS (SELECT file_id, count(*) AS words FROM words WHERE word <> '' GROUP BY file_id),
+fs AS (
+  SELECT c.file_id, count(c.text) AS lines, sum({_COUNT.format(lit='<SPEECH', n=7)}) AS speeches
+  FROM corpus c GROUP BY c.file_id
+),
+files AS (
+  SELECT fs.file_id, l.play_id, l.character, fs.lines::BIGINT AS lines, coalesce(nw.words, 0)::BIGINT AS words,
+         fs.speeches::BIGINT AS speeches
+  FROM fs LEFT JOIN nw USING (file_id) LEFT JOIN listing l USING (file_id)
+)
+"""
+
+CHARACTER_STATS_SQL = f"""WITH {_FILE_STATS_SQL}
+SELECT file_id, play_id, character, lines, words, speeches,
+  CASE WHEN play_id IS NOT NULL AND sum(words) OVER (PARTITION BY play_id) <> 0
+       THEN words / sum(words) OVER (PARTITION BY play_id) END::DOUBLE AS share
+FROM files"""
+
+TOP_SPEAKERS_PER_PLAY_SQL = f"""WITH {_FILE_STATS_SQL},
+c AS (SELECT play_id, character, sum(speeches) AS speeches FROM files
+      WHERE play_id IS NOT NULL AND character IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT play_id, row_number() OVER (PARTITION BY play_id ORDER BY speeches DESC, character) AS rank, character, speeches FROM c)
+SELECT play_id, rank::INTEGER AS rank, character, speeches::BIGINT AS speeches FROM r WHERE rank <= 5"""
+
+TOP_WORDS_PER_CHARACTER_SQL = f"""WITH {_PLAY_SQL},
+c AS (SELECT file_id, word, count(*) AS occurrences FROM words GROUP BY 1, 2),
+r AS (SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY occurrences DESC, word) AS rank, word, occurrences FROM c)
+SELECT file_id, rank::INTEGER AS rank, word, occurrences::BIGINT AS occurrences FROM r WHERE rank <= 5"""
+
+VOCABULARY_SIZE_PER_PLAY_SQL = f"""WITH {_PLAY_SQL}
+SELECT play_id, count(*)::BIGINT AS distinct_words, sum(occurrences)::BIGINT AS tokens,
+  (count(*) / sum(occurrences))::DOUBLE AS ratio
+FROM pc WHERE word <> '' GROUP BY play_id"""
+
+WORDS_UNIQUE_TO_ONE_PLAY_SQL = f"""WITH {_PLAY_SQL}
+SELECT word, min(play_id) AS play_id, sum(occurrences)::BIGINT AS occurrences
+FROM pc WHERE word <> '' GROUP BY word HAVING count(*) = 1"""
+
+DISTINCTIVE_WORDS_PER_PLAY_SQL = f"""WITH {_PLAY_SQL},
+c AS (SELECT * FROM pc WHERE word <> ''),
+t AS (SELECT play_id, sum(occurrences) AS tp FROM c GROUP BY 1),
+d AS (SELECT word, count(*) AS dfw FROM c GROUP BY 1),
+n AS (SELECT count(DISTINCT play_id) AS p FROM c),
+s AS (SELECT c.play_id, c.word, (c.occurrences / t.tp * ln(n.p / d.dfw))::DOUBLE AS score
+      FROM c JOIN t USING (play_id) JOIN d USING (word), n),
+r AS (SELECT play_id, row_number() OVER (PARTITION BY play_id ORDER BY score DESC, word) AS rank, word, score FROM s)
+SELECT play_id, rank::INTEGER AS rank, word, score FROM r WHERE rank <= 5"""
+
+EMPTY_WORD_LINES_SQL = f"""WITH {_PLAY_SQL},
+lp AS (SELECT DISTINCT fp.play_id FROM corpus JOIN fp USING (file_id))
+SELECT lp.play_id, coalesce(sum(CASE WHEN word = '' THEN 1 ELSE 0 END), 0)::BIGINT AS empty_words,
+  coalesce(sum(CASE WHEN word <> '' THEN 1 ELSE 0 END), 0)::BIGINT AS words
+FROM lp LEFT JOIN pw USING (play_id) GROUP BY lp.play_id"""

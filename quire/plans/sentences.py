@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quire.functions import text as T
 from quire.operators.ranking import by_length, top_n
 from quire.operators.sentences import file_sentences, number_sentences
+from quire.plans.words import CORPUS_WORDS_SQL, UTF16_LENGTH_SQL
 from quire.sources.tables import corpus_lines
 
 
@@ -71,3 +72,44 @@ def approx_sentence_length_quantiles(spark: SparkSession, data_dir: str, glob: s
     return lengths.select(
         F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("length")))
     ).select(F.col("q").cast("double"), F.col("length").cast("long"))
+
+
+# DuckDB SQL that builds each file's whole content and applies the sentence
+# rules in their natural order: split at full stops, append a space, split at
+# tags, normalise white space, drop the '?'s-then-'!'s run before a tag, cut
+# after each '!' and '?', trim, drop empties.
+CORPUS_SENTENCES_SQL = CORPUS_WORDS_SQL + r""",
+content AS (
+  SELECT file_id, string_agg(text || chr(10), '' ORDER BY line_no, line_id) AS c
+  FROM corpus WHERE text IS NOT NULL GROUP BY file_id
+),
+per_file AS (
+  SELECT file_id, list_filter(flatten(list_transform(string_split(c, '.'), lambda r:
+      flatten(list_transform(string_split_regex(r || ' ', '<[^>\r\n\x{85}\x{2028}\x{2029}]*>'), lambda s:
+        list_transform(
+          regexp_extract_all(
+            regexp_replace(regexp_replace(regexp_replace(s, '[\r\n]', ' ', 'g'), '[ \t\n\x0B\f\r]{2,}', ' ', 'g'), '\?*!*$', ''),
+            '[^!?]*[!?]|[^!?]+'),
+          lambda p: regexp_replace(p, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')))))), lambda x: x <> '') AS ss
+  FROM content
+),
+sentences AS (
+  SELECT file_id, unnest(generate_series(1, len(ss))) AS seq, unnest(ss) AS sentence FROM per_file
+)
+"""
+
+CORPUS_SENTENCES_ORACLE_SQL = f"""WITH {CORPUS_SENTENCES_SQL}
+SELECT file_id, seq::BIGINT AS seq, sentence, {UTF16_LENGTH_SQL.format(s="sentence")}::BIGINT AS length FROM sentences"""
+
+LONGEST_SENTENCES_SQL = f"""WITH {CORPUS_SENTENCES_SQL},
+l AS (SELECT sentence, {UTF16_LENGTH_SQL.format(s="sentence")}::BIGINT AS length FROM sentences)
+SELECT (row_number() OVER (ORDER BY length DESC, sentence DESC))::INTEGER AS rank, sentence, length
+FROM l ORDER BY length DESC, sentence DESC LIMIT 5"""
+
+SENTENCE_LENGTH_HISTOGRAM_SQL = f"""WITH {CORPUS_SENTENCES_SQL}
+SELECT {UTF16_LENGTH_SQL.format(s="sentence")}::BIGINT AS length, count(*)::BIGINT AS sentences FROM sentences GROUP BY 1"""
+
+REPEATED_SENTENCES_SQL = f"""WITH {CORPUS_SENTENCES_SQL}
+SELECT sentence, count(*)::BIGINT AS occurrences, count(DISTINCT file_id)::BIGINT AS files,
+       {UTF16_LENGTH_SQL.format(s="sentence")}::BIGINT AS length
+FROM sentences GROUP BY sentence HAVING count(*) >= 2"""
