@@ -128,3 +128,55 @@ def file_size_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = listing(spark, data_dir).select("file_id", "path", F.col("size_bytes").alias("listed"))
     joined = listed.join(actual, "file_id", "left").withColumn("actual", F.coalesce("actual", F.lit(0)).cast("long"))
     return joined.where(F.col("listed") != F.col("actual")).select("file_id", "path", "listed", "actual")
+
+
+# DuckDB SQL. Globs are written as RE2 whole-match patterns; each file's
+# content is rebuilt from its lines where a query reads whole files.
+_DIALOGUE = r"'(?s:.*)/[^/]*_characters/[^/]*'"
+
+SELECT_CORPUS_FILES_SQL = f"""SELECT DISTINCT file_id, path, play_id, character FROM corpus_files
+WHERE regexp_full_match(path, {_DIALOGUE})"""
+
+_CONTENT_SQL = f"""corpus AS (SELECT * FROM script_lines WHERE regexp_full_match(path, {_DIALOGUE})),
+content AS (
+  SELECT file_id, min(path) AS path, string_agg(text || chr(10), '' ORDER BY line_no, line_id) AS c
+  FROM corpus WHERE text IS NOT NULL GROUP BY file_id
+)"""
+
+SCAN_LINES_SQL = f"""WITH {_CONTENT_SQL},
+parts AS (SELECT path, string_split_regex(c, '\\r\\n|\\r|\\n') AS ls FROM content)
+SELECT path, unnest(ls[1:len(ls) - 1]) AS text FROM parts"""
+
+SCAN_RECORDS_SQL = f"""WITH {_CONTENT_SQL}
+SELECT path, unnest(string_split(c, '.')) AS text FROM content"""
+
+VALIDATE_CORPUS_FILES_SQL = f"""WITH f AS (
+  SELECT file_id, any_value(path) AS path, any_value(size_bytes) AS size_bytes, any_value(encoding) AS encoding,
+         count(*) > 1 AS duplicate_listing
+  FROM corpus_files GROUP BY file_id
+),
+l AS (SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE text IS NULL) AS nulls FROM script_lines GROUP BY file_id)
+SELECT f.file_id, f.path, f.duplicate_listing, coalesce(l.lines, 0)::BIGINT AS lines,
+  list_filter([
+    CASE WHEN NOT regexp_full_match(f.path, {_DIALOGUE}) THEN 'not_selected' END,
+    CASE WHEN f.encoding IS NOT NULL AND lower(trim(f.encoding)) <> 'utf-8' THEN 'bad_encoding' END,
+    CASE WHEN f.size_bytes = 0 THEN 'empty_listing' END,
+    CASE WHEN coalesce(l.lines, 0) = 0 THEN 'no_lines' END,
+    CASE WHEN coalesce(l.nulls, 0) > 0 THEN 'undecodable_lines' END], lambda x: x IS NOT NULL) AS issues
+FROM f LEFT JOIN l USING (file_id)"""
+
+INGEST_CORPUS_FILES_SQL = f"""WITH ok AS (
+  SELECT DISTINCT file_id FROM corpus_files
+  WHERE regexp_full_match(path, {_DIALOGUE}) AND (encoding IS NULL OR lower(trim(encoding)) = 'utf-8')
+)
+SELECT s.file_id, s.path, s.line_no, s.text FROM script_lines s JOIN ok USING (file_id) WHERE s.text IS NOT NULL"""
+
+LINE_FILE_CONSISTENCY_SQL = """WITH l AS (SELECT DISTINCT file_id, path AS listed_path FROM corpus_files),
+p AS (SELECT file_id, path, count(*)::BIGINT AS lines FROM script_lines GROUP BY 1, 2)
+SELECT p.file_id, p.path, l.listed_path, p.lines FROM p LEFT JOIN l USING (file_id)
+WHERE l.listed_path IS NULL OR p.path <> l.listed_path"""
+
+FILE_SIZE_MISMATCH_SQL = """WITH f AS (SELECT DISTINCT file_id, path, size_bytes FROM corpus_files),
+a AS (SELECT file_id, sum(coalesce(strlen(text), 0) + 1) AS actual FROM script_lines GROUP BY 1)
+SELECT f.file_id, f.path, f.size_bytes AS listed, coalesce(a.actual, 0)::BIGINT AS actual
+FROM f LEFT JOIN a USING (file_id) WHERE f.size_bytes <> coalesce(a.actual, 0)"""

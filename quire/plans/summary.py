@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from quire.functions import text as T
 from quire.operators.sentences import file_sentences
 from quire.operators.words import explode_words
+from quire.plans.sentences import CORPUS_SENTENCES_SQL
+from quire.plans.words import CORPUS_WORDS_SQL, UTF16_LENGTH_SQL
 from quire.sources.tables import corpus_lines, listing, plays, read_table, with_genre
 
 _MARKERS = (("acts", "<ACT"), ("scenes", "<SCENE"), ("speeches", "<SPEECH"))
@@ -107,3 +109,50 @@ def corpus_summary(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLO
         listed.scalar().cast("long").alias("listed_files"),
     )
     return row
+
+
+_COUNT = "coalesce((length(text) - length(replace(text, '{lit}', ''))) // {n}, 0)"
+
+PLAY_SUMMARY_SQL = f"""WITH {CORPUS_SENTENCES_SQL},
+listing AS (SELECT DISTINCT file_id, play_id, character FROM corpus_files WHERE play_id IS NOT NULL),
+nw AS (SELECT file_id, count(*) FILTER (WHERE word <> '') AS words FROM words GROUP BY 1),
+ns AS (SELECT file_id, count(*) AS sentences FROM sentences GROUP BY 1),
+fs AS (SELECT file_id, count(text) AS lines, sum({_COUNT.format(lit='<ACT', n=4)}) AS acts,
+         sum({_COUNT.format(lit='<SCENE', n=6)}) AS scenes, sum({_COUNT.format(lit='<SPEECH', n=7)}) AS speeches
+       FROM corpus GROUP BY 1),
+pp AS (
+  SELECT l.play_id, count(*) AS files, count(DISTINCT l.character) AS characters, sum(fs.lines) AS lines,
+         sum(coalesce(nw.words, 0)) AS words, sum(coalesce(ns.sentences, 0)) AS sentences,
+         sum(fs.acts) AS acts, sum(fs.scenes) AS scenes, sum(fs.speeches) AS speeches
+  FROM fs JOIN listing l USING (file_id) LEFT JOIN nw USING (file_id) LEFT JOIN ns USING (file_id)
+  GROUP BY 1
+)
+SELECT p.play_id, p.title, p.genre,
+  coalesce(pp.files, 0)::BIGINT AS files, coalesce(pp.characters, 0)::BIGINT AS characters,
+  coalesce(pp.lines, 0)::BIGINT AS lines, coalesce(pp.words, 0)::BIGINT AS words,
+  coalesce(pp.sentences, 0)::BIGINT AS sentences, coalesce(pp.acts, 0)::BIGINT AS acts,
+  coalesce(pp.scenes, 0)::BIGINT AS scenes, coalesce(pp.speeches, 0)::BIGINT AS speeches
+FROM plays p LEFT JOIN pp USING (play_id)"""
+
+GENRE_SUMMARY_SQL = f"""WITH {CORPUS_WORDS_SQL},
+fp AS (SELECT DISTINCT file_id, play_id FROM corpus_files WHERE play_id IS NOT NULL),
+g AS (SELECT genre, count(*) AS plays FROM plays GROUP BY 1),
+lg AS (SELECT c.*, p.genre FROM corpus c JOIN fp USING (file_id) LEFT JOIN plays p USING (play_id)),
+t AS (SELECT genre, count(DISTINCT file_id) AS files, sum({_COUNT.format(lit='<SPEECH', n=7)}) AS speeches FROM lg GROUP BY 1),
+wg AS (SELECT p.genre, w.word FROM words w JOIN fp USING (file_id) LEFT JOIN plays p USING (play_id) WHERE w.word <> ''),
+w AS (SELECT genre, count(*) AS words, count(DISTINCT word) AS distinct_words FROM wg GROUP BY 1)
+SELECT g.genre, g.plays::BIGINT AS plays, coalesce(t.files, 0)::BIGINT AS files, coalesce(w.words, 0)::BIGINT AS words,
+  coalesce(w.distinct_words, 0)::BIGINT AS distinct_words, coalesce(t.speeches, 0)::BIGINT AS speeches
+FROM g LEFT JOIN t ON g.genre IS NOT DISTINCT FROM t.genre LEFT JOIN w ON g.genre IS NOT DISTINCT FROM w.genre"""
+
+CORPUS_SUMMARY_SQL = f"""WITH {CORPUS_SENTENCES_SQL}
+SELECT
+  (SELECT count(DISTINCT file_id) FROM corpus)::BIGINT AS files,
+  (SELECT count(text) FROM corpus)::BIGINT AS lines,
+  (SELECT count(*) FILTER (WHERE text IS NULL) FROM corpus)::BIGINT AS null_lines,
+  (SELECT count(*) FROM words)::BIGINT AS words,
+  (SELECT count(*) FILTER (WHERE word = '') FROM words)::BIGINT AS empty_words,
+  (SELECT count(DISTINCT word) FROM words)::BIGINT AS distinct_words,
+  (SELECT count(*) FROM sentences)::BIGINT AS sentences,
+  (SELECT max({UTF16_LENGTH_SQL.format(s="sentence")}) FROM sentences)::BIGINT AS max_sentence_length,
+  (SELECT count(DISTINCT file_id) FROM corpus_files)::BIGINT AS listed_files"""
