@@ -20,7 +20,7 @@ def glob_to_regex(glob: str) -> str:
         ch = glob[i]
         if ch == "*":
             if glob[i : i + 2] == "**":
-                out.append(r"[\s\S]*")
+                out.append(".*")
                 i += 2
                 continue
             out.append("[^/]*")
@@ -29,7 +29,7 @@ def glob_to_regex(glob: str) -> str:
         else:
             out.append("\\" + ch)
         i += 1
-    return r"\A" + "".join(out) + r"\z"
+    return r"(?s)\A" + "".join(out) + r"\z"
 
 
 def path_matches(path: Column | str, glob: str) -> Column:
@@ -55,5 +55,5 @@ def glob_regex_column(glob: Column) -> Column:
     quoted = F.replace(glob, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
     parked = F.replace(quoted, F.lit("**"), F.lit("\u0000"))
     single = F.replace(parked, F.lit("*"), F.lit(r"\E[^/]*\Q"))
-    double = F.replace(single, F.lit("\u0000"), F.lit(r"\E[\s\S]*\Q"))
-    return F.concat(F.lit(r"\A\Q"), double, F.lit(r"\E\z"))
+    double = F.replace(single, F.lit("\u0000"), F.lit(r"\E.*\Q"))
+    return F.concat(F.lit(r"(?s)\A\Q"), double, F.lit(r"\E\z"))

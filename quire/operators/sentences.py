@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
@@ -44,65 +44,80 @@ def spanning_segments(
 ) -> DataFrame:
     """Cut each file's content with ``split`` and rejoin units across lines.
 
-    ``lines`` has ``file_id, line_no, line_id, path, text``; null texts are
-    skipped. ``split(text)`` returns the pieces of one line's text plus its
-    LF, in order; consecutive pieces are separated by a split point.
-    ``keep_piece(piece)``, if given, drops pieces that cannot change a unit
-    (for example blank ones). Result: ``file_id, seg, line_no, line_id, k,
-    path, text`` with one row per unit, keyed by its first piece. ``by``
-    names the columns that identify a file (extra keys, such as a corpus
-    id, keep the same file apart in different corpora).
+    ``lines`` has ``by`` (default ``file_id``), ``line_no, line_id, path,
+    text``; null texts are skipped. ``split(text)`` returns the pieces of one
+    line's text plus its LF, in order; consecutive pieces are separated by a
+    split point. ``keep_piece(piece)``, if given, leaves out pieces that
+    cannot change a unit's text (for example blank ones). Result: ``by, line_no,
+    line_id, k, path, text`` with one row per unit, keyed by its first piece.
+
+    Lines are hash-partitioned by (file, block of line numbers) and one
+    window gives each line its count of earlier split points in the block
+    (``_off``) and the block's total. Units inside one line are complete and
+    need no window. Edge pieces are grouped by (file, block, local unit id),
+    which the window's partitioning already satisfies, so they are not
+    shuffled again. Only units that touch a block boundary or a file's ends
+    stay open; those few are numbered globally from the block totals and
+    merged in a small final grouping.
     """
     by = list(by)
     src = lines.where(F.col("text").isNotNull()).select(
         *by, "line_no", "line_id", "path", split(F.col("text")).alias("pieces")
     )
-    src = src.withColumn("m", F.size("pieces"))
-    src = running_aggregate(
-        src,
-        by=by,
-        order=list(ORDER),
-        block=_block(block_lines),
-        values={"offset": ("sum", F.col("m") - 1)},
-        include_current=False,
+    src = src.withColumn("m", F.size("pieces")).withColumn("_blk", _block(block_lines))
+    ordered = Window.partitionBy(*by, "_blk").orderBy(*ORDER)
+    cuts = F.col("m") - 1
+    src = src.withColumn(
+        "_off", F.coalesce(F.sum(cuts).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).withColumn(
+        "_tot", F.sum(cuts).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     )
     pieces = src.select(
-        *by,
-        "line_no",
-        "line_id",
-        "path",
-        "m",
-        "offset",
+        *by, "_blk", "_tot", "line_no", "line_id", "path", "m", "_off",
         F.posexplode("pieces").alias("k", "piece"),
-    )
-    if keep_piece is not None:
-        pieces = pieces.where(keep_piece(F.col("piece")))
-    pieces = pieces.withColumn("seg", F.col("offset") + F.col("k"))
+    ).withColumn("seg", F.col("_off") + F.col("k")).withColumn("k", F.col("k").cast("int"))
+    keep = keep_piece(F.col("piece")) if keep_piece is not None else F.lit(True)
     edge = (F.col("k") == 0) | (F.col("k") == F.col("m") - 1)
 
-    inner = pieces.where(~edge).select(
-        *by, "seg", "line_no", "line_id", F.col("k").cast("int").alias("k"), "path",
-        F.col("piece").alias("text"),
+    inner = pieces.where(~edge & keep).select(
+        *by, "line_no", "line_id", "k", "path", F.col("piece").alias("text")
     )
-    parts = (
+    part = F.struct("line_no", "line_id", "k", "path", "piece")
+    groups = (
         pieces.where(edge)
-        .groupBy(*by, "seg")
+        .groupBy(*by, "_blk", "seg")
         .agg(
-            F.sort_array(
-                F.collect_list(F.struct("line_no", "line_id", F.col("k").cast("int").alias("k"), "path", "piece"))
-            ).alias("parts")
+            F.first("_tot").alias("_tot"),
+            F.max(F.col("k") > 0).alias("has_start"),
+            F.max(F.col("k") < F.col("m") - 1).alias("has_end"),
+            F.sort_array(F.collect_list(F.when(keep, part))).alias("parts"),
         )
     )
-    joined = parts.select(
-        *by,
-        "seg",
-        F.col("parts")[0]["line_no"].alias("line_no"),
-        F.col("parts")[0]["line_id"].alias("line_id"),
-        F.col("parts")[0]["k"].alias("k"),
-        F.col("parts")[0]["path"].alias("path"),
-        F.array_join(F.transform("parts", lambda p: p["piece"]), "").alias("text"),
-    )
-    return inner.unionByName(joined)
+    complete = F.col("has_start") & F.col("has_end")
+
+    def rows(df: DataFrame) -> DataFrame:
+        first = F.col("parts")[0]
+        return df.where(F.size("parts") > 0).select(
+            *by,
+            first["line_no"].alias("line_no"),
+            first["line_id"].alias("line_id"),
+            first["k"].alias("k"),
+            first["path"].alias("path"),
+            F.array_join(F.transform("parts", lambda p: p["piece"]), "").alias("text"),
+        )
+
+    done = rows(groups.where(complete))
+    open_ = groups.where(~complete)
+    # Every block has an open unit (the one its first line continues), so the
+    # open units carry every block's total for the global numbering.
+    totals = open_.select(*by, "_blk", "_tot").distinct()
+    before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*by, "_blk", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_carry"))
+    numbered = open_.join(carry, [*by, "_blk"]).withColumn("gseg", F.col("_carry") + F.col("seg"))
+    merged = numbered.groupBy(*by, "gseg").agg(
+        F.sort_array(F.collect_list(F.struct("_blk", "parts"))).alias("chunks")
+    ).select(*by, F.flatten(F.transform("chunks", lambda c: c["parts"])).alias("parts"))
+    return inner.unionByName(done).unionByName(rows(merged))
 
 
 def _not_blank(piece: Column) -> Column:

@@ -26,8 +26,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split input over the session's parallelism.
+
+    A large table stored as one unsplittable file (a single Parquet row
+    group) scans as one partition, and every per-line regex then runs in a
+    single task. When the scan has fewer partitions than the default
+    parallelism, rows are dealt round-robin to that many partitions; an input
+    that is already split (the normal case for a large corpus) is left alone,
+    so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def script_lines(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("file_id", "line_no", "line_id", "path", "text")) -> DataFrame:
-    return read_table(spark, data_dir, "script_lines", columns)
+    return spread(read_table(spark, data_dir, "script_lines", columns))
 
 
 def corpus_lines(
@@ -39,7 +55,7 @@ def corpus_lines(
     """Script lines of the files whose whole path matches ``glob``."""
     cols = list(dict.fromkeys([*columns, "path"]))
     df = read_table(spark, data_dir, "script_lines", cols).where(path_matches("path", glob))
-    return df.select(*columns)
+    return spread(df.select(*columns))
 
 
 def listing(spark: SparkSession, data_dir: str) -> DataFrame:
