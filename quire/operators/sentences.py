@@ -207,3 +207,14 @@ def speech_rows(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
     ).withColumn(
         "opening", F.coalesce((last["line_no"] == F.col("line_no")) & (last["line_id"] == F.col("line_id")) & last["open"], F.lit(False))
     ).drop("_bound", "_last")
+
+
+def record_sentences(records: DataFrame, key: str = "seq_no", text: str = "text") -> DataFrame:
+    """Sentences of self-contained records (text plus LF each): ``key,
+    sentence, length``. No sentence spans two records, so no grouping is
+    needed."""
+    pieces = records.where(F.col(text).isNotNull()).select(
+        key, F.explode(T.sentence_pieces(text)).alias("piece")
+    )
+    out = pieces.where(_not_blank(F.col("piece"))).select(key, T.normalize_white("piece").alias("sentence"))
+    return out.where(F.col("sentence") != "").withColumn("length", T.utf16_length("sentence"))
