@@ -58,3 +58,9 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).items())[:limit]
     only_b = list((b - a).items())[:limit]
     return f"only in spark: {only_a}\nonly in oracle: {only_b}"
+
+
+def lines_df(spark, texts, file_id=1, path="a/P_characters/X.txt", start=1):
+    """A one-file corpus table built from the given line texts."""
+    rows = [(file_id, start + i, file_id * 100000 + start + i, path, t) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "file_id long, line_no long, line_id long, path string, text string")
