@@ -79,10 +79,17 @@ def spanning_segments(
     keep = keep_piece(F.col("piece")) if keep_piece is not None else F.lit(True)
     edge = (F.col("k") == 0) | (F.col("k") == F.col("m") - 1)
 
-    inner = pieces.where(~edge & keep).select(
+    # Interior pieces are complete. They are read from the same windowed rows
+    # as the edge pieces (the test on the block offset is always true), so
+    # every branch below shares one shuffle of the text.
+    inner = pieces.where(~edge & keep & (F.col("_off") >= 0)).select(
         *by, "line_no", "line_id", "k", "path", F.col("piece").alias("text")
     )
-    part = F.struct("line_no", "line_id", "k", "path", "piece")
+    # The path of a unit is that of its first kept piece; it is aggregated
+    # apart from the pieces so that a query that does not use it can drop it
+    # in every branch alike.
+    part = F.struct("line_no", "line_id", "k", "piece")
+    position = F.struct("line_no", "line_id", "k")
     groups = (
         pieces.where(edge)
         .groupBy(*by, "_blk", "seg")
@@ -91,6 +98,7 @@ def spanning_segments(
             F.max(F.col("k") > 0).alias("has_start"),
             F.max(F.col("k") < F.col("m") - 1).alias("has_end"),
             F.sort_array(F.collect_list(F.when(keep, part))).alias("parts"),
+            F.min_by(F.when(keep, F.col("path")), F.when(keep, position)).alias("path"),
         )
     )
     complete = F.col("has_start") & F.col("has_end")
@@ -102,21 +110,23 @@ def spanning_segments(
             first["line_no"].alias("line_no"),
             first["line_id"].alias("line_id"),
             first["k"].alias("k"),
-            first["path"].alias("path"),
+            "path",
             F.array_join(F.transform("parts", lambda p: p["piece"]), "").alias("text"),
         )
 
     done = rows(groups.where(complete))
     open_ = groups.where(~complete)
-    # Every block has an open unit (the one its first line continues), so the
-    # open units carry every block's total for the global numbering.
-    totals = open_.select(*by, "_blk", "_tot").distinct()
-    before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*by, "_blk", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_carry"))
-    numbered = open_.join(carry, [*by, "_blk"]).withColumn("gseg", F.col("_carry") + F.col("seg"))
+    # Every block has exactly one open unit with local id 0 (the one its first
+    # line continues), so summing the block totals of those units over the
+    # earlier blocks of the file numbers the open units globally. The open
+    # units are few (at most two per block), so this window is small.
+    earlier = Window.partitionBy(*by).orderBy("_blk").rangeBetween(Window.unboundedPreceding, -1)
+    carry = F.coalesce(F.sum(F.when(F.col("seg") == 0, F.col("_tot"))).over(earlier), F.lit(0))
+    numbered = open_.withColumn("gseg", carry + F.col("seg"))
     merged = numbered.groupBy(*by, "gseg").agg(
-        F.sort_array(F.collect_list(F.struct("_blk", "parts"))).alias("chunks")
-    ).select(*by, F.flatten(F.transform("chunks", lambda c: c["parts"])).alias("parts"))
+        F.sort_array(F.collect_list(F.struct("_blk", "parts"))).alias("chunks"),
+        F.min_by("path", F.when(F.size("parts") > 0, F.col("_blk"))).alias("path"),
+    ).select(*by, "path", F.flatten(F.transform("chunks", lambda c: c["parts"])).alias("parts"))
     return inner.unionByName(done).unionByName(rows(merged))
 
 
