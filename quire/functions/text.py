@@ -102,9 +102,13 @@ def utf16_key(c: Column | str) -> Column:
 
 
 def normalize_white(c: Column | str) -> Column:
-    """Line breaks to spaces, white-space runs to one space, then trim."""
-    spaced = F.regexp_replace(_col(c), F.lit(BREAK), F.lit(" "))
-    return trim_edges(F.regexp_replace(spaced, F.lit(WHITE_RUN), F.lit(" ")))
+    """Line breaks to spaces, white-space runs to one space, then trim.
+
+    Line breaks are white space themselves, so replacing every run of two or
+    more white-space characters, and every lone CR or LF, by one space in a
+    single pass gives the same text as the two steps in turn.
+    """
+    return trim_edges(F.regexp_replace(_col(c), F.lit(WHITE_RUN + "|" + BREAK), F.lit(" ")))
 
 
 def sentence_pieces(c: Column | str) -> Column:

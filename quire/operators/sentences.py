@@ -5,10 +5,11 @@ line_id), each followed by LF. Splitting that content never needs the whole
 file in one place: every line is cut at the split points that fall inside it,
 so a unit is either a piece strictly inside one line, or the last piece of
 one line, any lines without a split point, and the first piece of a later
-line. Units get an id from a running count of split points in file order
-(:func:`quire.operators.sequence.running_aggregate`, blocked so a large file
-is spread over many tasks). Interior pieces are complete and are never
-shuffled; only edge pieces are grouped by (file, unit id) and joined in order.
+line. Lines are partitioned by (file, block of line numbers); within a block
+a window numbers the units, interior pieces are complete as they are, and
+edge pieces are grouped in place. Only units crossing a block boundary are
+numbered across blocks and merged in a second, small step, so a large file
+is spread over many tasks and its text is shuffled once.
 
 Sentences follow the sentence job's rules: records end at every full stop;
 each record gets a trailing space and is cut at tags; in each section line
@@ -49,7 +50,8 @@ def spanning_segments(
     line's text plus its LF, in order; consecutive pieces are separated by a
     split point. ``keep_piece(piece)``, if given, leaves out pieces that
     cannot change a unit's text (for example blank ones). Result: ``by, line_no,
-    line_id, k, path, text`` with one row per unit, keyed by its first piece.
+    line_id, k, path, text, pieces`` with one row per unit, keyed by its first
+    piece; ``pieces`` is the number of kept pieces joined into the unit.
 
     Lines are hash-partitioned by (file, block of line numbers) and one
     window gives each line its count of earlier split points in the block
@@ -83,7 +85,7 @@ def spanning_segments(
     # as the edge pieces (the test on the block offset is always true), so
     # every branch below shares one shuffle of the text.
     inner = pieces.where(~edge & keep & (F.col("_off") >= 0)).select(
-        *by, "line_no", "line_id", "k", "path", F.col("piece").alias("text")
+        *by, "line_no", "line_id", "k", "path", F.col("piece").alias("text"), F.lit(1).alias("pieces")
     )
     # The path of a unit is that of its first kept piece; it is aggregated
     # apart from the pieces so that a query that does not use it can drop it
@@ -112,6 +114,7 @@ def spanning_segments(
             first["k"].alias("k"),
             "path",
             F.array_join(F.transform("parts", lambda p: p["piece"]), "").alias("text"),
+            F.size("parts").alias("pieces"),
         )
 
     done = rows(groups.where(complete))
@@ -188,35 +191,31 @@ def file_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def speech_rows(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Attach to each row the speech it belongs to, if any.
+def speeches(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """Every speech of every file: ``file_id, open_line_no, path, lines, words``.
 
     A speech opens at a row containing ``<SPEECH`` and runs up to the next
-    row containing ``<SPEECH`` or ``</SPEECH``. The last such boundary row at
-    or before each row is found with a blocked running maximum. Adds
-    ``open_line_no`` (null outside speeches) and ``opening`` (true on the
-    opening row).
+    row containing ``<SPEECH`` or ``</SPEECH``. Each such marker row cuts the
+    file's content just before itself, so speeches are units of
+    :func:`spanning_segments` and are assembled with the same single shuffle.
+    A unit is a speech when its first row holds ``<SPEECH``; ``lines`` counts
+    its non-null rows after the opening one, ``words`` its non-empty words.
     """
-    opens = F.coalesce(F.col("text").contains("<SPEECH"), F.lit(False))
-    closes = F.coalesce(F.col("text").contains("</SPEECH"), F.lit(False))
-    marked = lines.withColumn(
-        "_bound",
-        F.when(opens | closes, F.struct("line_no", "line_id", opens.alias("open"))),
+    def cut_before_markers(text: Column) -> Column:
+        row = F.concat(text, F.lit("\n"))
+        marker = text.contains("<SPEECH") | text.contains("</SPEECH")
+        return F.when(marker, F.array(F.lit(""), row)).otherwise(F.array(row))
+
+    units = spanning_segments(lines, cut_before_markers, keep_piece=lambda p: p != "", block_lines=block_lines)
+    opening = F.substring_index(F.col("text"), "\n", 1)
+    words = F.regexp_count(F.lower(T.strip_tags("text")), F.lit(r"\p{L}+"))
+    return units.where(opening.contains("<SPEECH")).select(
+        "file_id",
+        F.col("line_no").alias("open_line_no"),
+        "path",
+        (F.col("pieces") - 1).cast("long").alias("lines"),
+        words.cast("long").alias("words"),
     )
-    ran = running_aggregate(
-        marked,
-        by=["file_id"],
-        order=list(ORDER),
-        block=_block(block_lines),
-        values={"_last": ("max", F.col("_bound"))},
-        include_current=True,
-    )
-    last = F.col("_last")
-    return ran.withColumn(
-        "open_line_no", F.when(last["open"], last["line_no"])
-    ).withColumn(
-        "opening", F.coalesce((last["line_no"] == F.col("line_no")) & (last["line_id"] == F.col("line_id")) & last["open"], F.lit(False))
-    ).drop("_bound", "_last")
 
 
 def record_sentences(records: DataFrame, key: str = "seq_no", text: str = "text") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quire.functions import text as T
 from quire.operators.markers import marker_counts as per_line_markers, marker_totals
 from quire.operators.ranking import top_n
-from quire.operators.sentences import speech_rows
+from quire.operators.sentences import speeches
 from quire.plans.words import CORPUS_WORDS_SQL
 from quire.sources.tables import corpus_lines, script_lines
 
@@ -56,21 +56,15 @@ def marker_balance_check(spark: SparkSession, data_dir: str, glob: str = T.DEFAU
 def speech_word_counts(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
     """Every speech: ``file_id, open_line_no, lines, words``.
 
-    Rows are assigned to the speech opened by the last ``<SPEECH`` row at or
-    before them (a blocked running maximum in file order), then summed; a
-    long speech is aggregated map-side like any other group.
+    Each marker row cuts the file's content before itself, so a speech is a
+    run of rows assembled like a sentence that spans lines (one shuffle,
+    blocks of lines so a large file is spread over many tasks).
     """
     return _speeches(spark, data_dir, glob).select("file_id", "open_line_no", "lines", "words")
 
 
 def _speeches(spark: SparkSession, data_dir: str, glob: str) -> DataFrame:
-    rows = speech_rows(corpus_lines(spark, data_dir, glob)).where(F.col("open_line_no").isNotNull())
-    words = F.coalesce(F.regexp_count(F.lower(T.strip_tags("text")), F.lit(r"\p{L}+")), F.lit(0))
-    return rows.groupBy("file_id", "open_line_no").agg(
-        F.count(F.when(~F.col("opening") & F.col("text").isNotNull(), F.lit(1))).cast("long").alias("lines"),
-        F.sum(words).cast("long").alias("words"),
-        F.max(F.when(F.col("opening"), F.col("path"))).alias("path"),
-    )
+    return speeches(corpus_lines(spark, data_dir, glob))
 
 
 def longest_speeches(spark: SparkSession, data_dir: str, n: int = 5, glob: str = T.DEFAULT_GLOB) -> DataFrame:

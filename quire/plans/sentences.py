@@ -14,6 +14,7 @@ from quire.functions import text as T
 from quire.operators.ranking import by_length, top_n
 from quire.operators.sentences import file_sentences, number_sentences
 from quire.plans.words import CORPUS_WORDS_SQL, UTF16_LENGTH_SQL
+from quire.session import checkpoint_root
 from quire.sources.tables import corpus_lines
 
 
@@ -24,7 +25,11 @@ def corpus_sentence_rows(spark: SparkSession, data_dir: str, glob: str = T.DEFAU
 
 def corpus_sentences(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
     """``file_id, seq, sentence, length`` for every sentence of the corpus."""
-    numbered = number_sentences(corpus_sentence_rows(spark, data_dir, glob))
+    # The sentence table is written once under the checkpoint folder: the
+    # numbering reads it twice (rows and block totals), and recomputing the
+    # sentences for each read would split the text twice.
+    checkpoint_root(spark)
+    numbered = number_sentences(corpus_sentence_rows(spark, data_dir, glob).checkpoint())
     return numbered.select("file_id", "seq", "sentence", "length")
 
 
