@@ -62,18 +62,19 @@ class _Fs:
         self.fs.delete(self.path(folder), True)
 
 
-def write_delimited(df: DataFrame, folder: str, shards: int = 1) -> None:
+def write_delimited(df: DataFrame, folder: str, shards: int | None = 1) -> None:
     """Write rows as pipe-delimited CSV with a header of the column names.
 
-    Fields holding the separator, quotes or line breaks are quoted, so every
-    row reads back unambiguously.
+    Fields holding the separator, quotes or line breaks are quoted (an empty
+    string as ``""``), so every row reads back unambiguously. ``shards``
+    limits the number of files (one for a ranked report); ``None`` keeps
+    one file per partition, for large tables.
     """
+    out = df.coalesce(shards) if shards else df
     (
-        df.coalesce(shards)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("sep", "|")
         .option("header", True)
-        .option("emptyValue", "")
         .csv(folder)
     )
 

@@ -10,7 +10,7 @@ import os
 import pytest
 
 from compare import diff, duck, duck_bag, spark_bag
-from quire.plans import files, learn, markers, plays, sentences, stream_audit, summary, words
+from quire.plans import files, learn, markers, plays, sentences, steps, stream_audit, summary, words
 
 CASES = {
     "word_counts": (words.word_counts, words.WORD_COUNTS_SQL),
@@ -58,6 +58,17 @@ CASES = {
     "corpus_summary": (summary.corpus_summary, summary.CORPUS_SUMMARY_SQL),
     "stream_duplicate_audit": (stream_audit.stream_duplicate_audit, stream_audit.STREAM_DUPLICATE_AUDIT_SQL),
     "similar_plays": (learn.similar_plays, learn.SIMILAR_PLAYS_SQL),
+    "strip_tags": (steps.strip_tags, steps.STRIP_TAGS_SQL),
+    "normalize_text": (steps.normalize_text, steps.NORMALIZE_TEXT_SQL),
+    "drop_empty": (steps.drop_empty, steps.DROP_EMPTY_SQL),
+    "tokenize": (steps.tokenize, steps.TOKENIZE_SQL),
+    "split_sections": (steps.split_sections, steps.SPLIT_SECTIONS_SQL),
+    "normalize_whitespace": (steps.normalize_whitespace, steps.NORMALIZE_WHITESPACE_SQL),
+    "top_by_count": (steps.top_by_count, steps.TOP_BY_COUNT_SQL),
+    "top_by_length": (steps.top_by_length, steps.TOP_BY_LENGTH_SQL),
+    "sink_delimited": (steps.sink_delimited, steps.SINK_DELIMITED_SQL),
+    "sink_parquet": (steps.sink_parquet, steps.SINK_PARQUET_SQL),
+    "catalog_table": (steps.catalog_table, steps.CATALOG_TABLE_SQL),
 }
 
 # The folder with nulls, repeated rows and repeated keys gets every query;
