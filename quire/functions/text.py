@@ -129,3 +129,19 @@ def line_pieces(c: Column | str) -> Column:
     """
     body = F.concat(_col(c), F.lit("\n"))
     return F.regexp_extract_all(body, F.lit(r"([^\r\n]*)(?:\r\n|\r|\n)"), F.lit(1))
+
+
+def utc_hour(c: Column | str) -> Column:
+    """Start of the UTC hour holding a timestamp, whatever the session zone."""
+    seconds = F.unix_timestamp(_col(c))
+    return F.timestamp_seconds(F.floor(seconds / 3600) * 3600)
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_timestamp(_col(c)) / 86400).cast("int"))
+
+
+def utc_label(c: Column | str, session_zone: str) -> Column:
+    """A timestamp written as UTC ``yyyyMMddHHmmss``."""
+    return F.date_format(F.to_utc_timestamp(_col(c), session_zone), "yyyyMMddHHmmss")

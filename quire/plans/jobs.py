@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import text as T
 from quire.plans import markers, requests, sentences, summary, words
+from quire.plans.words import CORPUS_WORDS_SQL
 from quire.session import work_dir
 from quire.sinks import reports
 from quire.sinks.tables import update_word_counts, write_table
@@ -127,3 +128,10 @@ def publish_requests(spark: SparkSession, data_dir: str, root: str, run_id: int
     return resolved.select(
         "request_id", "job_name", "status", (F.col("status") == "ok").alias("ran"), F.lit(run_id).alias("run_id")
     )
+
+
+# DuckDB SQL for the final state of the incremental store: every listed
+# file's corpus words, and the latest UTC day of a file using each word.
+INCREMENTAL_WORD_COUNTS_SQL = "WITH " + CORPUS_WORDS_SQL + """,
+f AS (SELECT file_id, CAST(timezone('UTC', any_value(modified_at)) AS DATE) AS day FROM corpus_files GROUP BY file_id)
+SELECT word, count(*)::BIGINT AS occurrences, max(day) AS last_day FROM words JOIN f USING (file_id) GROUP BY word"""

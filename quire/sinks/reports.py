@@ -111,8 +111,8 @@ def publish_run(
     return final
 
 
-def window_label(c: str):
-    return F.date_format(F.col(c), "yyyyMMddHHmmss")
+def window_label(c: str, session_zone: str = "UTC"):
+    return F.date_format(F.to_utc_timestamp(F.col(c), session_zone), "yyyyMMddHHmmss")
 
 
 def publish_windows(
@@ -132,8 +132,9 @@ def publish_windows(
     """
     spark = lines.sparkSession
     staging = f"{with_slash(tmp_prefix)}{job}-windows-{uuid.uuid4().hex[:8]}"
+    zone = spark.conf.get("spark.sql.session.timeZone")
     labelled = lines.withColumn(
-        "_name", F.concat(window_label("window_start"), F.lit("-"), window_label("window_end"))
+        "_name", F.concat(window_label("window_start", zone), F.lit("-"), window_label("window_end", zone))
     )
     (
         labelled.repartition("_name")

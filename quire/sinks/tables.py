@@ -102,7 +102,7 @@ def pending_days(spark: SparkSession, data_dir: str, store: str) -> list:
     _, ledger = read_store(spark, store)
     listed = read_table(spark, data_dir, "corpus_files", ["file_id", "modified_at"]).dropDuplicates(["file_id"])
     todo = listed.join(ledger, "file_id", "left_anti")
-    days = todo.select(F.to_date(F.col("modified_at")).alias("day")).distinct().orderBy("day").collect()
+    days = todo.select(T.utc_date("modified_at").alias("day")).distinct().orderBy("day").collect()
     return [r["day"] for r in days]
 
 
@@ -119,7 +119,7 @@ def merge_days(spark: SparkSession, data_dir: str, store: str, days: list, glob:
     counts, ledger = read_store(spark, store)
     listed = read_table(spark, data_dir, "corpus_files", ["file_id", "modified_at"]).dropDuplicates(["file_id"])
     batch = (
-        listed.withColumn("day", F.to_date(F.col("modified_at")))
+        listed.withColumn("day", T.utc_date("modified_at"))
         .where(F.col("day").isin(days))
         .join(ledger, "file_id", "left_anti")
         .select("file_id", "day")

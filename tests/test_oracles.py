@@ -10,7 +10,7 @@ import os
 import pytest
 
 from compare import diff, duck, duck_bag, spark_bag
-from quire.plans import files, learn, markers, plays, sentences, steps, stream_audit, summary, words
+from quire.plans import files, jobs, learn, markers, plays, sentences, steps, stream_audit, summary, words
 
 CASES = {
     "word_counts": (words.word_counts, words.WORD_COUNTS_SQL),
@@ -69,6 +69,7 @@ CASES = {
     "sink_delimited": (steps.sink_delimited, steps.SINK_DELIMITED_SQL),
     "sink_parquet": (steps.sink_parquet, steps.SINK_PARQUET_SQL),
     "catalog_table": (steps.catalog_table, steps.CATALOG_TABLE_SQL),
+    "incremental_word_counts": (jobs.incremental_word_counts, jobs.INCREMENTAL_WORD_COUNTS_SQL),
 }
 
 # The folder with nulls, repeated rows and repeated keys gets every query;
