@@ -78,3 +78,38 @@ def test_incremental_counts_rerun_and_restart(spark, data_root, scratch):
     listed = spark.read.parquet(os.path.join(d, "corpus_files.parquet")).select("file_id").distinct().count()
     assert ledger.count() == listed
     assert {r["word"] for r in counts.collect()} <= {r["word"] for r in total.collect()}
+
+
+def test_ingest_tables_replace_previous_output(spark, data_root, scratch):
+    from quire.plans import files
+    from quire.sinks.tables import ingest_to_tables
+
+    d = os.path.join(data_root, "odd")
+    ingest_to_tables(spark, d, scratch)
+    ingest_to_tables(spark, d, scratch)
+    lines = spark.read.parquet(scratch + "/lines")
+    assert lines.count() == files.ingest_corpus_files(spark, d).count()
+    assert lines.columns == ["file_id", "path", "line_no", "text"]
+    rejected = spark.read.parquet(scratch + "/rejected_files")
+    assert set(rejected.columns) == {"file_id", "path", "encoding"}
+    nulls = spark.read.parquet(scratch + "/undecodable_lines")
+    assert "line_id" in nulls.columns and nulls.count() == files.undecodable_lines(spark, d).count()
+
+
+def test_quarantines(spark, data_root, scratch):
+    import pytest
+    from quire.sinks.tables import InconsistentLines, check_line_files, quarantine_invalid_files
+
+    d = os.path.join(data_root, "odd")
+    bad = quarantine_invalid_files(spark, d, scratch + "/bad_files")
+    assert bad.where(F.size("issues") == 0).count() == 0 and bad.count() > 0
+    kept = check_line_files(spark, d, scratch + "/bad_lines")
+    assert kept.count() > 0
+    with pytest.raises(InconsistentLines):
+        check_line_files(spark, d)
+
+
+def test_play_summary_catalog(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.01")
+    table = jobs.publish_play_summary(spark, d, scratch + "/summary", "play_summary_test")
+    assert spark.sql("SELECT count(*) AS n FROM play_summary_test").first()["n"] == table.count()
