@@ -94,3 +94,28 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     plan = words.most_common_words(spark, d)._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<path:string,text:string>" in plan
+
+
+def test_large_n_ranking_matches_window(spark, data_root):
+    from quire.operators.ranking import by_count, ranked_by_sort
+
+    d = os.path.join(data_root, "sf0.01")
+    counts = plays.word_counts_by_play(spark, d)
+    got = ranked_by_sort(counts.repartition(5), ["play_id"], by_count(), 2000)
+    w = Window.partitionBy("play_id").orderBy(*by_count())
+    want = counts.withColumn("rank", F.row_number().over(w)).where("rank <= 2000")
+    cols = ["play_id", "word", "occurrences", "rank"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
+    top = words.most_common_words(spark, d, 5000)
+    assert [r["rank"] for r in top.orderBy("rank").collect()] == list(range(1, min(5000, words.word_counts(spark, d).count()) + 1))
+    assert top.orderBy("rank").limit(5).collect() == words.most_common_words(spark, d, 5).orderBy("rank").collect()
+
+
+def test_large_n_ranking_keeps_null_groups(spark):
+    from quire.operators.ranking import ranked_by_sort
+
+    rows = [(g, w, c) for g in (None, "a") for w, c in (("x", 3), ("y", 2), ("z", 1))]
+    df = spark.createDataFrame(rows, "genre string, word string, occurrences long")
+    got = ranked_by_sort(df, ["genre"], [F.col("occurrences").desc(), F.col("word").asc()], 5000)
+    assert sorted((r["genre"] or "", r["rank"], r["word"]) for r in got.collect()) == [
+        ("", 1, "x"), ("", 2, "y"), ("", 3, "z"), ("a", 1, "x"), ("a", 2, "y"), ("a", 3, "z")]
