@@ -3,12 +3,9 @@
 import os
 import random
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from compare import lines_df
-from quire.operators.ranking import top_n_per_group, by_count
 from quire.operators.sentences import file_sentences
 from quire.operators.sequence import running_aggregate
 from quire.plans import plays, sentences, summary, words
