@@ -97,15 +97,20 @@ def genre_classifier(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Predict a genre for every unclassified play that has corpus words.
 
     A TF-IDF logistic-regression model is trained on the classified plays and
-    saved under ``model_dir`` (a fresh folder under the checkpoint root by
-    default); its accuracy on held-out plays is logged.
+    saved under ``model_dir/model`` (a fresh folder under the checkpoint root
+    by default). Its accuracy when the plays whose id is a multiple of 5 are
+    held out is logged and written to ``model_dir/held_out_accuracy``.
     """
     checkpoint_root(spark)
     labelled = _labelled(spark, data_dir, play_vectors(spark, data_dir, glob)).checkpoint()
     accuracy, held = held_out_accuracy(labelled)
     log.info("genre classifier held-out accuracy %s on %d plays", accuracy, held)
     model = fit_genres(labelled.where(F.col("label").isNotNull()))
-    model.write().overwrite().save(model_dir or work_dir(spark, "genre_model"))
+    folder = model_dir or work_dir(spark, "genre_model")
+    model.write().overwrite().save(f"{folder}/model")
+    spark.createDataFrame([(held, accuracy)], "held_out_plays int, accuracy double").coalesce(1).write.mode(
+        "overwrite"
+    ).json(f"{folder}/held_out_accuracy")
     unknown = labelled.where(F.col("genre").isNull())
     return model.transform(unknown).select("play_id", _to_genre().alias("predicted_genre"))
 

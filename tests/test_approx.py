@@ -66,3 +66,15 @@ def test_sample_is_same_fraction_and_repeatable(spark, data_root):
     assert a == b
     per_play = plays.sample_lines_per_play(spark, d, fraction=0.2).groupBy("play_id").count().collect()
     assert len(per_play) >= 1
+
+
+def test_genre_classifier_saves_model_and_accuracy(spark, data_root, scratch):
+    from quire.plans import learn
+
+    d = os.path.join(data_root, "sf0.1")
+    got = learn.genre_classifier(spark, d, model_dir=scratch).collect()
+    genres = {r["genre"] for r in spark.read.parquet(os.path.join(d, "plays.parquet")).collect()}
+    assert got and {r["predicted_genre"] for r in got} <= genres - {None}
+    report = spark.read.json(scratch + "/held_out_accuracy").first()
+    assert report["held_out_plays"] > 0 and 0.0 <= report["accuracy"] <= 1.0
+    assert os.path.isdir(scratch + "/model")
