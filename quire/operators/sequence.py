@@ -12,8 +12,10 @@ line numbers:
    blocks of the file, which is small;
 3. the two are joined back on (file, block) and combined.
 
-Step 1 shuffles once on (file, block); step 3 reuses that partitioning, and
-the block table is small enough for Spark to broadcast by its own size check.
+Step 1 shuffles once on (file, block); the block table is small enough for
+Spark to broadcast by its own size check, so step 3 joins without moving the
+rows again. The block totals are a second reading of the input, so a costly
+input should be checkpointed first (as the sentence numbering does).
 """
 
 from __future__ import annotations
