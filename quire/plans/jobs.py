@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quire.functions import text as T
 from quire.plans import markers, requests, sentences, summary, words
 from quire.plans.words import CORPUS_WORDS_SQL
-from quire.session import work_dir
+from quire.session import checkpoint_root, work_dir
 from quire.sinks import reports
 from quire.sinks.tables import update_word_counts, write_table
 
@@ -49,8 +49,11 @@ def run_job(
     run_id: int | None = None,
 ) -> list[str]:
     """Run one job and publish its report; returns the written paths."""
+    # The result is computed once and kept under the checkpoint folder: it is
+    # both logged and written.
+    checkpoint_root(spark)
     if job == COUNTERS_JOB:
-        lines = counter_lines(markers.structure_counters(spark, data_dir, glob))
+        lines = counter_lines(markers.structure_counters(spark, data_dir, glob)).checkpoint()
         for line in [r["line"] for r in lines.orderBy("line_no").collect()]:
             log.info(line)
         run_id = reports.run_id_now() if run_id is None else run_id
@@ -60,7 +63,7 @@ def run_job(
     if job not in RANKED_JOBS:
         raise ValueError(f"unknown job {job!r}")
     build, columns = RANKED_JOBS[job]
-    ranked = build(spark, data_dir, n, glob)
+    ranked = build(spark, data_dir, n, glob).checkpoint()
     for row in ranked.orderBy("rank").collect():
         log.info("%s|%s", row[columns[0]], row[columns[1]])
     return reports.publish_run(ranked, out_prefix, job, tmp_prefix, run_id=run_id, columns=columns)
@@ -97,9 +100,10 @@ def publish_requests(spark: SparkSession, data_dir: str, root: str, run_id: int
     """
     run_id = reports.run_id_now() if run_id is None else run_id
     resolved = requests.resolve_job_requests(spark, data_dir)
+    checkpoint_root(spark)
     results = requests.run_requests(spark, data_dir, resolved).join(
         resolved.select("request_id", "tmp_prefix"), "request_id"
-    )
+    ).checkpoint()
     root = reports.with_slash(root)
     ok = resolved.where(F.col("status") == "ok").select("request_id", "job_name", "out_dir", "tmp_prefix").collect()
     for tmp in sorted({r["tmp_prefix"] for r in ok}):
@@ -118,12 +122,16 @@ def publish_requests(spark: SparkSession, data_dir: str, root: str, run_id: int
         fs = reports._Fs(spark, staging)
         for r in (r for r in ok if r["tmp_prefix"] == tmp):
             folder = f"{staging}/request_id={r['request_id']}"
+            target = f"{root}{r['out_dir']}{run_id}/request-{r['request_id']}"
             if not fs.fs.exists(fs.path(folder)):
+                # An empty corpus still gets its report: the header alone.
+                out = fs.fs.create(fs.path(f"{target}/{r['job_name']}_0-of-1.csv"), True)
+                out.writeBytes("item|value\n")
+                out.close()
                 continue
             parts = fs.parts(folder, ".csv")
             for i, part in enumerate(parts):
-                name = f"{r['job_name']}_{i}-of-{len(parts)}.csv"
-                fs.move(part, f"{root}{r['out_dir']}{run_id}/request-{r['request_id']}/{name}")
+                fs.move(part, f"{target}/{r['job_name']}_{i}-of-{len(parts)}.csv")
         fs.remove_tree(staging)
     return resolved.select(
         "request_id", "job_name", "status", (F.col("status") == "ok").alias("ran"), F.lit(run_id).alias("run_id")

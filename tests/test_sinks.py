@@ -113,3 +113,22 @@ def test_play_summary_catalog(spark, data_root, scratch):
     d = os.path.join(data_root, "sf0.01")
     table = jobs.publish_play_summary(spark, d, scratch + "/summary", "play_summary_test")
     assert spark.sql("SELECT count(*) AS n FROM play_summary_test").first()["n"] == table.count()
+
+
+def test_publish_requests_layout(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.01")
+    status = jobs.publish_requests(spark, d, scratch, run_id=42).collect()
+    ran = [r for r in status if r["ran"]]
+    assert ran and all(r["status"] == "ok" for r in ran)
+    assert all(not r["ran"] for r in status if r["status"] != "ok")
+    from quire.plans import requests
+
+    resolved = {r["request_id"]: r for r in requests.resolve_job_requests(spark, d).collect()}
+    for r in ran:
+        req = resolved[r["request_id"]]
+        folder = os.path.join(scratch, req["out_dir"], "42", f"request-{r['request_id']}")
+        files = os.listdir(folder)
+        report = [f for f in files if f.endswith(".csv")]
+        assert report == [f"{req['job_name']}_0-of-1.csv"]
+        with open(os.path.join(folder, report[0])) as fh:
+            assert fh.readline().strip() == "item|value"
