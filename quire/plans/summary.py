@@ -95,7 +95,9 @@ def corpus_summary(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLO
         F.sum(T.empty_word_count("text")).alias("empty_words"),
     )
     distinct_words = explode_words(lines).select(F.count_distinct("word"))
-    sentences = file_sentences(lines).agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("longest"))
+    sentences = file_sentences(lines).agg(
+        F.struct(F.count(F.lit(1)).alias("n"), F.max("length").alias("longest")).alias("s")
+    ).scalar()
     listed = read_table(spark, data_dir, "corpus_files", ["file_id"]).select(F.count_distinct("file_id"))
     row = line_totals.select(
         F.col("files").cast("long"),
@@ -104,8 +106,8 @@ def corpus_summary(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLO
         F.coalesce(F.col("words"), F.lit(0)).cast("long").alias("words"),
         F.coalesce(F.col("empty_words"), F.lit(0)).cast("long").alias("empty_words"),
         distinct_words.scalar().cast("long").alias("distinct_words"),
-        sentences.select("n").scalar().cast("long").alias("sentences"),
-        sentences.select("longest").scalar().cast("long").alias("max_sentence_length"),
+        sentences["n"].cast("long").alias("sentences"),
+        sentences["longest"].cast("long").alias("max_sentence_length"),
         listed.scalar().cast("long").alias("listed_files"),
     )
     return row
