@@ -18,19 +18,34 @@ from quire.operators.sentences import file_sentences
 from quire.operators.words import explode_words
 from quire.plans.sentences import CORPUS_SENTENCES_SQL
 from quire.plans.words import UTF16_LENGTH_SQL
-from quire.sources.tables import corpus_lines, listing, with_genre, with_play
+from quire.sources.tables import corpus_lines, file_plays, listing, listing_fits_broadcast, with_genre, with_play
 
 
-def play_word_rows(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB, keep_empty: bool = True) -> DataFrame:
+def play_word_rows(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB, keep_empty: bool = True,
+                   small: bool | None = None) -> DataFrame:
     """``play_id, word`` for every word occurrence of a play's corpus rows."""
-    lines = with_play(corpus_lines(spark, data_dir, glob, ["file_id", "text"]), spark, data_dir)
+    lines = with_play(corpus_lines(spark, data_dir, glob, ["file_id", "text"]), spark, data_dir, small)
     return explode_words(lines, keep=["play_id"], keep_empty=keep_empty)
 
 
 def word_counts_by_play(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
-    """Exact ``occurrences`` per ``play_id, word`` (empty word included)."""
-    return play_word_rows(spark, data_dir, glob).groupBy("play_id", "word").agg(
-        F.count(F.lit(1)).alias("occurrences")
+    """Exact ``occurrences`` per ``play_id, word`` (empty word included).
+
+    With a listing small enough to broadcast, plays are attached to lines
+    map-side and words counted per play. Beyond that bound, words are first
+    counted per (file, word), which is far smaller than the text, and only
+    those counts are joined to the listing and summed per play.
+    """
+    if listing_fits_broadcast(spark, data_dir):
+        return play_word_rows(spark, data_dir, glob, small=True).groupBy("play_id", "word").agg(
+            F.count(F.lit(1)).alias("occurrences")
+        )
+    words = explode_words(corpus_lines(spark, data_dir, glob, ["file_id", "text"]), keep=["file_id"])
+    per_file = words.groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_file.join(file_plays(spark, data_dir), "file_id", "inner")
+        .groupBy("play_id", "word")
+        .agg(F.sum("n").cast("long").alias("occurrences"))
     )
 
 

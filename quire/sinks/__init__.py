@@ -1,0 +1 @@
+"""Where results go: published reports, Parquet and catalog tables, quarantines."""

@@ -116,3 +116,14 @@ def test_large_n_ranking_keeps_null_groups(spark):
     got = ranked_by_sort(df, ["genre"], [F.col("occurrences").desc(), F.col("word").asc()], 5000)
     assert sorted((r["genre"] or "", r["rank"], r["word"]) for r in got.collect()) == [
         ("", 1, "x"), ("", 2, "y"), ("", 3, "z"), ("a", 1, "x"), ("a", 2, "y"), ("a", 3, "z")]
+
+
+def test_play_counts_without_broadcast_match(spark, data_root, monkeypatch):
+    import quire.sources.tables as tables
+
+    d = os.path.join(data_root, "odd")
+    small = sorted(tuple(r) for r in plays.word_counts_by_play(spark, d).collect())
+    monkeypatch.setattr(tables, "BROADCAST_FILES", 0)
+    assert not tables.listing_fits_broadcast(spark, d)
+    large = sorted(tuple(r) for r in plays.word_counts_by_play(spark, d).collect())
+    assert large == small
