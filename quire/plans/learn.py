@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import text as T
 from quire.operators.ranking import top_n_per_group
-from quire.plans.plays import play_word_rows, word_counts_by_play
+from quire.plans.plays import word_counts_by_play
 from quire.plans.words import CORPUS_WORDS_SQL
 from quire.session import checkpoint_root, work_dir
 from quire.sources.tables import plays as plays_table
@@ -143,7 +143,7 @@ def similar_plays(spark: SparkSession, data_dir: str, k: int = 5, glob: str = T.
     overlapping plays.
     """
     checkpoint_root(spark)
-    vocab = play_word_rows(spark, data_dir, glob, keep_empty=False).distinct()
+    vocab = word_counts_by_play(spark, data_dir, glob).where(F.col("word") != "").select("play_id", "word")
     sizes = vocab.groupBy("play_id").agg(F.count(F.lit(1)).alias("size"))
     play_index = sizes.select(
         "play_id", "size", (F.dense_rank().over(Window.orderBy("play_id")) - 1).alias("pi")

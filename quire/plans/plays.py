@@ -18,7 +18,8 @@ from quire.operators.sentences import file_sentences
 from quire.operators.words import explode_words
 from quire.plans.sentences import CORPUS_SENTENCES_SQL
 from quire.plans.words import UTF16_LENGTH_SQL
-from quire.sources.tables import corpus_lines, file_plays, listing, listing_fits_broadcast, with_genre, with_play
+from quire.sources.tables import corpus_lines, file_plays, listing, listing_fits_broadcast, with_play
+from quire.sources.tables import plays as plays_table
 
 
 def play_word_rows(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB, keep_empty: bool = True,
@@ -55,28 +56,37 @@ def top_words_per_play(spark: SparkSession, data_dir: str, n: int = 5, glob: str
     return ranked.select("play_id", "rank", "word", "occurrences")
 
 
-def genre_word_rows(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
-    lines = with_genre(corpus_lines(spark, data_dir, glob, ["file_id", "text"]), spark, data_dir)
-    return explode_words(lines, keep=["genre"])
+def genre_word_counts(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
+    """``genre, word, occurrences`` from the per-play counts (null genre is one group).
+
+    Plays are attached to counts, not to lines, so the plays table never
+    meets the text.
+    """
+    genres = plays_table(spark, data_dir, ["play_id", "genre"])
+    per_play = word_counts_by_play(spark, data_dir, glob).join(genres, "play_id", "left")
+    return per_play.groupBy("genre", "word").agg(F.sum("occurrences").cast("long").alias("occurrences"))
 
 
 def top_words_per_genre(spark: SparkSession, data_dir: str, n: int = 5, glob: str = T.DEFAULT_GLOB) -> DataFrame:
     """The N most common words of each genre (null genre is one group)."""
-    counts = genre_word_rows(spark, data_dir, glob).groupBy("genre", "word").agg(F.count(F.lit(1)).alias("occurrences"))
-    ranked = top_n_per_group(counts, ["genre"], n, by_count())
+    ranked = top_n_per_group(genre_word_counts(spark, data_dir, glob), ["genre"], n, by_count())
     return ranked.select("genre", "rank", "word", "occurrences")
 
 
 def longest_words_per_play(spark: SparkSession, data_dir: str, n: int = 5, glob: str = T.DEFAULT_GLOB) -> DataFrame:
     """The N longest distinct words of each play: ``play_id, rank, word, length``."""
-    vocab = play_word_rows(spark, data_dir, glob).distinct().withColumn("length", T.utf16_length("word"))
+    vocab = word_counts_by_play(spark, data_dir, glob).select("play_id", "word").withColumn(
+        "length", T.utf16_length("word")
+    )
     ranked = top_n_per_group(vocab, ["play_id"], n, by_length("word"))
     return ranked.select("play_id", "rank", "word", "length")
 
 
 def longest_words_per_genre(spark: SparkSession, data_dir: str, n: int = 5, glob: str = T.DEFAULT_GLOB) -> DataFrame:
     """The N longest distinct words of each genre: ``genre, rank, word, length``."""
-    vocab = genre_word_rows(spark, data_dir, glob).distinct().withColumn("length", T.utf16_length("word"))
+    vocab = genre_word_counts(spark, data_dir, glob).select("genre", "word").withColumn(
+        "length", T.utf16_length("word")
+    )
     ranked = top_n_per_group(vocab, ["genre"], n, by_length("word"))
     return ranked.select("genre", "rank", "word", "length")
 
@@ -103,17 +113,24 @@ def sentence_stats_per_play(spark: SparkSession, data_dir: str, glob: str = T.DE
     )
 
 
+def per_file_to_plays(per_file: DataFrame, spark: SparkSession, data_dir: str, sums) -> DataFrame:
+    """Add up per-file totals per play. Totals are aggregated per file first
+    (one small row per file), so only those rows meet the file listing."""
+    joined = per_file.join(_file_play(spark, data_dir), "file_id", "inner")
+    return joined.groupBy("play_id").agg(*[F.sum(c).cast("long").alias(c) for c in sums])
+
+
 def _file_play(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing(spark, data_dir).where(F.col("play_id").isNotNull()).select("file_id", "play_id")
 
 
 def structure_counters_per_play(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
     """Act, scene and speech marker totals per play with corpus rows."""
-    lines = with_play(corpus_lines(spark, data_dir, glob, ["file_id", "text"]), spark, data_dir)
-    return lines.groupBy("play_id").agg(
-        *[F.sum(T.marker_count("text", lit)).cast("long").alias(name) for name, lit in
-          (("acts", "<ACT"), ("scenes", "<SCENE"), ("speeches", "<SPEECH"))]
+    names = ("acts", "scenes", "speeches")
+    per_file = corpus_lines(spark, data_dir, glob, ["file_id", "text"]).groupBy("file_id").agg(
+        *[F.sum(T.marker_count("text", lit)).alias(name) for name, lit in zip(names, ("<ACT", "<SCENE", "<SPEECH"))]
     )
+    return per_file_to_plays(per_file, spark, data_dir, names)
 
 
 def _nonempty_words(text: str = "text"):
@@ -171,9 +188,7 @@ def top_words_per_character(spark: SparkSession, data_dir: str, n: int = 5, glob
 
 def vocabulary_size_per_play(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
     """Distinct non-empty words against word occurrences, per play."""
-    counts = play_word_rows(spark, data_dir, glob, keep_empty=False).groupBy("play_id", "word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = word_counts_by_play(spark, data_dir, glob).where(F.col("word") != "").withColumnRenamed("occurrences", "n")
     return counts.groupBy("play_id").agg(
         F.count(F.lit(1)).cast("long").alias("distinct_words"), F.sum("n").cast("long").alias("tokens")
     ).withColumn("ratio", (F.col("distinct_words") / F.col("tokens")).cast("double"))
@@ -181,9 +196,7 @@ def vocabulary_size_per_play(spark: SparkSession, data_dir: str, glob: str = T.D
 
 def words_unique_to_one_play(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
     """Non-empty words used by exactly one play, with that play and count."""
-    counts = play_word_rows(spark, data_dir, glob, keep_empty=False).groupBy("play_id", "word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = word_counts_by_play(spark, data_dir, glob).where(F.col("word") != "").withColumnRenamed("occurrences", "n")
     per_word = counts.groupBy("word").agg(
         F.count(F.lit(1)).alias("plays"), F.min("play_id").alias("play_id"), F.sum("n").cast("long").alias("occurrences")
     )
@@ -196,9 +209,7 @@ def distinctive_words_per_play(spark: SparkSession, data_dir: str, n: int = 5, g
     score = occurrences / words of the play * ln(plays / plays using the
     word). The number of plays is a scalar subquery, computed once.
     """
-    counts = play_word_rows(spark, data_dir, glob, keep_empty=False).groupBy("play_id", "word").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
+    counts = word_counts_by_play(spark, data_dir, glob).where(F.col("word") != "")
     plays_total = counts.select(F.count_distinct("play_id")).scalar()
     play_words = counts.groupBy("play_id").agg(F.sum("occurrences").alias("play_words"))
     scored = (
@@ -216,11 +227,11 @@ def distinctive_words_per_play(spark: SparkSession, data_dir: str, n: int = 5, g
 def empty_word_lines(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
     """Per play: how many empty words leading punctuation yields, against
     the non-empty words, counted per row without exploding."""
-    lines = with_play(corpus_lines(spark, data_dir, glob, ["file_id", "text"]), spark, data_dir)
-    return lines.groupBy("play_id").agg(
-        F.sum(T.empty_word_count("text")).cast("long").alias("empty_words"),
-        F.sum(_nonempty_words()).cast("long").alias("words"),
+    per_file = corpus_lines(spark, data_dir, glob, ["file_id", "text"]).groupBy("file_id").agg(
+        F.sum(T.empty_word_count("text")).alias("empty_words"),
+        F.sum(_nonempty_words()).alias("words"),
     )
+    return per_file_to_plays(per_file, spark, data_dir, ("empty_words", "words"))
 
 
 def approx_vocabulary_per_play(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:

@@ -15,7 +15,8 @@ from quire.operators.sentences import file_sentences
 from quire.operators.words import explode_words
 from quire.plans.sentences import CORPUS_SENTENCES_SQL
 from quire.plans.words import CORPUS_WORDS_SQL, UTF16_LENGTH_SQL
-from quire.sources.tables import corpus_lines, listing, plays, read_table, with_genre
+from quire.plans.plays import genre_word_counts
+from quire.sources.tables import corpus_lines, listing, plays, read_table
 
 _MARKERS = (("acts", "<ACT"), ("scenes", "<SCENE"), ("speeches", "<SPEECH"))
 
@@ -59,15 +60,21 @@ def genre_summary(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB
     non-empty words and speeches."""
     genres = plays(spark, data_dir, ["play_id", "genre"])
     play_counts = genres.groupBy("genre").agg(F.count(F.lit(1)).alias("plays"))
-    lines = with_genre(corpus_lines(spark, data_dir, glob, ["file_id", "text"]), spark, data_dir)
-    totals = lines.groupBy("genre").agg(
-        F.count_distinct("file_id").alias("files"),
+    # Totals are summed per file first; only one row per file meets the
+    # listing and the plays table.
+    per_file = corpus_lines(spark, data_dir, glob, ["file_id", "text"]).groupBy("file_id").agg(
         F.sum(_nonempty_words()).alias("words"),
         F.sum(T.marker_count("text", "<SPEECH")).alias("speeches"),
     )
+    listed = listing(spark, data_dir).where(F.col("play_id").isNotNull()).select("file_id", "play_id")
+    totals = (
+        per_file.join(listed, "file_id").join(genres, "play_id", "left")
+        .groupBy("genre")
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("words").alias("words"), F.sum("speeches").alias("speeches"))
+    )
     distinct_words = (
-        explode_words(lines, keep=["genre"], keep_empty=False)
-        .distinct()
+        genre_word_counts(spark, data_dir, glob)
+        .where(F.col("word") != "")
         .groupBy("genre")
         .agg(F.count(F.lit(1)).alias("distinct_words"))
     )
