@@ -92,9 +92,15 @@ def longest_words_per_genre(spark: SparkSession, data_dir: str, n: int = 5, glob
 
 
 def longest_sentences_per_play(spark: SparkSession, data_dir: str, n: int = 5, glob: str = T.DEFAULT_GLOB) -> DataFrame:
-    """The N longest sentences of each play, repeats allowed."""
+    """The N longest sentences of each play, repeats allowed.
+
+    A play's N longest are among the N longest of each of its files, so each
+    file's sentences are ranked first and only those N per file are joined to
+    the listing.
+    """
     sentences = file_sentences(corpus_lines(spark, data_dir, glob)).select("file_id", "sentence", "length")
-    played = sentences.join(_file_play(spark, data_dir), "file_id", "inner")
+    per_file = top_n_per_group(sentences, ["file_id"], n, by_length("sentence")).drop("rank")
+    played = per_file.join(_file_play(spark, data_dir), "file_id", "inner")
     ranked = top_n_per_group(played, ["play_id"], n, by_length("sentence"))
     return ranked.select("play_id", "rank", "sentence", "length")
 
