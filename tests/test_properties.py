@@ -127,3 +127,12 @@ def test_play_counts_without_broadcast_match(spark, data_root, monkeypatch):
     assert not tables.listing_fits_broadcast(spark, d)
     large = sorted(tuple(r) for r in plays.word_counts_by_play(spark, d).collect())
     assert large == small
+
+
+def test_sentences_read_and_shuffle_text_once(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    df = sentences.longest_sentences(spark, d)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final
