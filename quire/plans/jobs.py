@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
+from quire.functions.tasks import log_rows
 from quire.plans import markers, requests, sentences, summary, words
 from quire.plans.words import CORPUS_WORDS_SQL
 from quire.session import checkpoint_root, work_dir
@@ -38,25 +39,6 @@ def counter_lines(counters: DataFrame) -> DataFrame:
     )
 
 
-def _log_rows(columns, sep: str):
-    """Log each result row as a report line, inside the task that holds it,
-    so that no result passes through the driver."""
-
-    def log_partition(rows) -> None:
-        task_log = logging.getLogger("quire.jobs")
-        if not task_log.handlers:
-            # Worker processes start without logging set up: send to stderr,
-            # which the executor keeps in its log.
-            handler = logging.StreamHandler()
-            handler.setFormatter(logging.Formatter("%(message)s"))
-            task_log.addHandler(handler)
-            task_log.setLevel(logging.INFO)
-        for row in rows:
-            task_log.info(sep.join(str(row[c]) for c in columns))
-
-    return log_partition
-
-
 def run_job(
     spark: SparkSession,
     data_dir: str,
@@ -73,7 +55,7 @@ def run_job(
     checkpoint_root(spark)
     if job == COUNTERS_JOB:
         lines = counter_lines(markers.structure_counters(spark, data_dir, glob)).checkpoint()
-        lines.orderBy("line_no").foreachPartition(_log_rows(["line"], ""))
+        lines.orderBy("line_no").foreachPartition(log_rows(["line"], ""))
         run_id = reports.run_id_now() if run_id is None else run_id
         folder = f"{reports.with_slash(out_prefix)}{job}/{run_id}"
         reports.write_lines(lines, folder)
@@ -82,7 +64,7 @@ def run_job(
         raise ValueError(f"unknown job {job!r}")
     build, columns = RANKED_JOBS[job]
     ranked = build(spark, data_dir, n, glob).checkpoint()
-    ranked.orderBy("rank").foreachPartition(_log_rows(columns, "|"))
+    ranked.orderBy("rank").foreachPartition(log_rows(columns, "|"))
     return reports.publish_run(ranked, out_prefix, job, tmp_prefix, run_id=run_id, columns=columns)
 
 

@@ -14,12 +14,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, Normalizer
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
+from quire.functions.tasks import sparse_builder
 from quire.operators.ranking import top_n_per_group
 from quire.plans.plays import word_counts_by_play
 from quire.plans.words import CORPUS_WORDS_SQL
@@ -31,10 +32,7 @@ log = logging.getLogger("quire.learn")
 FEATURES = 1 << 18
 
 
-@F.udf(VectorUDT())
-def _sparse(indices, values):
-    pairs = sorted(zip(indices, values))
-    return SparseVector(FEATURES, [i for i, _ in pairs], [float(v) for _, v in pairs])
+_sparse = F.udf(sparse_builder(FEATURES), VectorUDT())
 
 
 def play_vectors(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:

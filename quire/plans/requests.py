@@ -9,14 +9,12 @@ fits a 32-bit integer, and anything else falls back to 5.
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from quire.functions import text as T
+from quire.functions.tasks import parse_n_series
 from quire.functions.glob import glob_regex_column
 from quire.operators.markers import marker_sums
 from quire.operators.ranking import by_count, by_length, top_n_per_group
@@ -29,26 +27,10 @@ from quire.sources.tables import read_table, script_lines
 
 # The job names a request may use, exactly as written.
 JOBS = ("MostCommonWordsJob", "LongestWordsJob", "LongestSentencesJob", "CalculateExtraCounters")
-DEFAULT_N = 5
 DEFAULT_OUT = "out/"
 DEFAULT_TMP = "tmp/"
 
-# Python's \d on str patterns is any Unicode decimal digit, as the JVM's
-# integer parser accepts.
-_INT = re.compile(r"[+-]?\d+")
-
-
-def parse_n(value: str | None) -> int:
-    """N as the jobs read it: a signed 32-bit integer, else the default."""
-    if value is None or not _INT.fullmatch(value):
-        return DEFAULT_N
-    n = int(value)
-    return n if -(2**31) <= n < 2**31 else DEFAULT_N
-
-
-@F.pandas_udf(IntegerType())
-def _parse_n_udf(values: pd.Series) -> pd.Series:
-    return values.map(parse_n).astype("int32")
+_parse_n_udf = F.pandas_udf(parse_n_series, IntegerType())
 
 
 def _with_slash(c):

@@ -7,11 +7,11 @@ lines whose path matches the glob (default: per-character dialogue files).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
+from quire.functions.tasks import frequent_summary
 from quire.operators.ranking import by_count, by_length, top_n
 from quire.operators.words import explode_words, vocabulary as vocab_of, word_counts as counts_of
 from quire.sources.tables import corpus_lines
@@ -100,34 +100,6 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, glob: str = T.DEFA
 COUNTERS = 2000
 
 
-def _reduce_counters(counts: dict, m: int) -> dict:
-    """Misra-Gries reduction: keep at most ``m`` counters.
-
-    The (m+1)-th largest count is subtracted from every counter and
-    non-positive counters are dropped; this removes at least (m+1) times the
-    subtracted amount, which bounds the total underestimate.
-    """
-    if len(counts) <= m:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[m]
-    return {w: c - cut for w, c in counts.items() if c > cut}
-
-
-def _frequent_summary(m: int):
-    def summarize(batches):
-        counts: dict = {}
-        for pdf in batches:
-            for w, c in pdf["word"].value_counts(sort=False).items():
-                counts[w] = counts.get(w, 0) + int(c)
-            if len(counts) > 4 * m:
-                counts = _reduce_counters(counts, m)
-        counts = _reduce_counters(counts, m)
-        yield pd.DataFrame({"word": pd.Series(list(counts.keys()), dtype=object),
-                            "count": pd.Series(list(counts.values()), dtype="int64")})
-
-    return summarize
-
-
 def frequent_words(words: DataFrame, k: int = 20, counters: int = COUNTERS) -> DataFrame:
     """Approximate top-``k`` words from bounded per-task summaries.
 
@@ -135,7 +107,7 @@ def frequent_words(words: DataFrame, k: int = 20, counters: int = COUNTERS) -> D
     at most ``counters`` rows; the summaries are summed per word, which
     underestimates each count by at most total/(counters+1).
     """
-    summaries = words.select("word").mapInPandas(_frequent_summary(counters), "word string, count long")
+    summaries = words.select("word").mapInPandas(frequent_summary(counters), "word string, count long")
     merged = summaries.groupBy("word").agg(F.sum("count").cast("double").alias("occurrences"))
     return top_n(merged, k, [F.col("occurrences").desc(), F.col("word").asc()])
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from quire.plans import markers, requests, sentences, words
-from quire.plans.requests import parse_n
+from quire.functions.tasks import parse_n
 
 
 @pytest.mark.parametrize("raw,n", [
