@@ -37,6 +37,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_likely(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """``df`` with ``likely``: false if ``key`` is surely not in ``ids``.
+
+    The ids set bits in a table of fixed size, which every task gets. So most
+    rows of ``df`` need not be shuffled to learn that they have no partner.
+    """
+    words = 1 << 18
+    hashed = F.xxhash64(key)
+    word, bit = F.pmod(hashed, F.lit(words)), F.expr(f"shiftleft(1L, cast(pmod(shiftright(xxhash64({key}), 20), 64) as int))")
+    table = stored(ids.where(F.col(key).isNotNull()).groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")), "bits")
+    found = df.join(F.broadcast(table), word == F.col("word"), "left")
+    return found.withColumn("likely", F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))).drop("word", "bits")
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """One table per run of equal ``keys`` in a stream of sorted batches.
 

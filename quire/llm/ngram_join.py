@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.common import read_table, sorted_groups, stored
+from quire.llm.common import read_table, sorted_groups, stored, with_likely
 from quire.llm.graph import components
 from quire.llm.shingles import shingle_sets
 
@@ -270,7 +270,9 @@ def ngram_components(docs: DataFrame, width: int = 5, threshold: Fraction = Frac
         F.col("component").alias("family"), "class", "doc_id", "part",
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
     ).select("family", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"), "class", "doc_id")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(stored(meetings, "meetings"), "doc_id")
+    meetings = stored(meetings, "meetings")
+    texts = with_likely(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", meetings).where("likely")
+    texts = texts.join(meetings, "doc_id")
     links = (
         texts.select("family", "left", "right", "class", "text")
         .repartition("family", "left", "right")
@@ -290,7 +292,10 @@ def ngram_components(docs: DataFrame, width: int = 5, threshold: Fraction = Frac
 def keep_one_of_each(docs: DataFrame, width: int = 5, threshold: Fraction = Fraction(3, 4)) -> DataFrame:
     """``docs`` without the documents that have a near-duplicate of lower id."""
     found = ngram_components(docs, width, threshold).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = stored(found, "duplicates")
+    row = with_likely(docs.select(F.struct(*docs.columns).alias("row"), "doc_id"), "doc_id", found)
+    kept = row.where("likely").join(found, "doc_id", "left_anti").select("row.*")
+    return kept.unionByName(row.where("not likely").select("row.*"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
