@@ -38,12 +38,6 @@ def path_matches(path: Column | str, glob: str) -> Column:
     return c.rlike(glob_to_regex(glob))
 
 
-def path_matches_column(path: Column | str, glob_regex: Column) -> Column:
-    """Like :func:`path_matches`, with a per-row regex column."""
-    c = F.col(path) if isinstance(path, str) else path
-    return F.regexp_like(c, glob_regex)
-
-
 def glob_regex_column(glob: Column) -> Column:
     """Per-row translation of a glob column into a regex column.
 

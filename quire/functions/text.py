@@ -30,7 +30,7 @@ EOL = r"\r\n|\r|\n"
 TAG = r"<[^>\r\n\x{85}\x{2028}\x{2029}]*>"
 
 # What a trim of characters up to U+0020 removes at both ends.
-EDGE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 # One word of a cleaned line. Group 1 is a run of letters. The first
 # alternative matches, at the start of a line-break piece, the trimmed leading

@@ -134,7 +134,9 @@ def spanning_segments(
 
 
 def _not_blank(piece: Column) -> Column:
-    return piece.rlike(r"[^\x00-\x20]")
+    """Whether a piece has more than white space; control characters count,
+    as they keep the white space around them apart."""
+    return piece.rlike(r"[^ \t\n\x0B\f\r]")
 
 
 def file_sentences(

@@ -36,7 +36,7 @@ def scan_records(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB)
 
 def _utf8_ok(encoding: str = "encoding"):
     """Null encoding reads as UTF-8; otherwise it must say utf-8."""
-    return F.col(encoding).isNull() | (F.lower(F.trim(F.col(encoding))) == "utf-8")
+    return F.col(encoding).isNull() | (F.lower(T.trim_edges(encoding)) == "utf-8")
 
 
 def _line_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import text as T
 from quire.functions.tasks import log_rows
-from quire.plans import markers, requests, sentences, summary, words
+from quire.plans import file_jobs, markers, requests, sentences, summary, words
 from quire.plans.words import CORPUS_WORDS_SQL
 from quire.session import checkpoint_root, work_dir
 from quire.sinks import reports
@@ -28,6 +28,11 @@ RANKED_JOBS = {
     "LongestWordsJob": (words.longest_words, ["word", "length"]),
     "LongestSentencesJob": (sentences.longest_sentences, ["sentence", "length"]),
 }
+RANKED_JOBS_ON_FILES = {
+    "MostCommonWordsJob": file_jobs.most_common_words,
+    "LongestWordsJob": file_jobs.longest_words,
+    "LongestSentencesJob": file_jobs.longest_sentences,
+}
 COUNTERS_JOB = "CalculateExtraCounters"
 
 
@@ -48,13 +53,18 @@ def run_job(
     n: int = 5,
     glob: str = T.DEFAULT_GLOB,
     run_id: int | None = None,
+    from_files: bool = False,
 ) -> list[str]:
-    """Run one job and publish its report; returns the written paths."""
+    """Run one job and publish its report; returns the written paths.
+
+    ``data_dir`` holds the corpus tables or, with ``from_files``, the folder
+    tree of text files itself.
+    """
     # The result is computed once and kept under the checkpoint folder: it is
     # both logged and written.
     checkpoint_root(spark)
     if job == COUNTERS_JOB:
-        lines = counter_lines(markers.structure_counters(spark, data_dir, glob)).checkpoint()
+        lines = counter_lines((file_jobs if from_files else markers).structure_counters(spark, data_dir, glob)).checkpoint()
         lines.orderBy("line_no").foreachPartition(log_rows(["line"], ""))
         run_id = reports.run_id_now() if run_id is None else run_id
         folder = f"{reports.with_slash(out_prefix)}{job}/{run_id}"
@@ -63,6 +73,7 @@ def run_job(
     if job not in RANKED_JOBS:
         raise ValueError(f"unknown job {job!r}")
     build, columns = RANKED_JOBS[job]
+    build = RANKED_JOBS_ON_FILES[job] if from_files else build
     ranked = build(spark, data_dir, n, glob).checkpoint()
     ranked.orderBy("rank").foreachPartition(log_rows(columns, "|"))
     return reports.publish_run(ranked, out_prefix, job, tmp_prefix, run_id=run_id, columns=columns)

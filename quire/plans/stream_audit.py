@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.sources.tables import read_table, spread
+from quire.sources.tables import read_table
 
 
 def stream_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def stream_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     text) with null text equal to null text; such groups hold one record and
     its retries, so the window over them stays small.
     """
-    rows = spread(read_table(spark, data_dir, "line_stream", ["seq_no", "shard", "path", "event_time", "text"]))
+    rows = read_table(spark, data_dir, "line_stream", ["seq_no", "shard", "path", "event_time", "text"])
     per_shard = rows.groupBy("shard").agg(
         F.count(F.lit(1)).cast("long").alias("rows"), F.count_distinct("seq_no").cast("long").alias("records")
     )

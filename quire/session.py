@@ -27,9 +27,12 @@ def local_session(cores: int = 8, name: str = "quire") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a fresh local one if unset."""
+    """The shared checkpoint folder; if unset, a fresh one in local mode, and
+    an error on a cluster, where executors don't share local folders."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quire-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

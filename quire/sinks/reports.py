@@ -13,7 +13,6 @@ Ranked results are small (N rows), so they are written as one shard.
 
 from __future__ import annotations
 
-import logging
 import time
 import uuid
 from collections.abc import Sequence
@@ -21,8 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-log = logging.getLogger("quire.reports")
-
 
 def with_slash(prefix: str) -> str:
     return prefix if prefix.endswith("/") else prefix + "/"
@@ -158,14 +155,6 @@ def publish_windows(
     return spark.createDataFrame(rows, "window_start timestamp, path string")
 
 
-def log_lines(lines: DataFrame, limit: int = 10_000) -> list[str]:
-    """Log report lines in order (reports are small: header plus N rows)."""
-    out = [r["line"] for r in lines.orderBy("job", "line_no").limit(limit).collect()]
-    for line in out:
-        log.info(line)
-    return out
-
-
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write ``line`` rows, in ``line_no`` order, as one plain-text file."""
     lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(folder)
