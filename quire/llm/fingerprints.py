@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,7 @@ def entropy_levels(data: np.ndarray) -> np.ndarray:
         part = data[start : start + BLOCK + WINDOW - 1]
         before, after = np.zeros(len(part), np.uint8), np.zeros(len(part), np.uint8)
         for d in range(1, WINDOW):
-            same = part[d:] == part[:-d]
+            same = (part[d:] == part[:-d]).view(np.uint8)
             before[d:] += same
             after[:-d] += same
         steps = np.diff(_TERMS)
@@ -61,16 +61,40 @@ def _padded(text: bytes) -> np.ndarray:
     return np.frombuffer(text.ljust(WINDOW, b"\0") if text else b"", np.uint8)
 
 
-def features(text: bytes, rank: np.ndarray) -> np.ndarray:
+def with_levels(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's bytes and its windows' entropy levels; short texts are
+    worked on together."""
+    held: list[np.ndarray] = []
+
+    def done() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        whole = np.concatenate([np.zeros(0, np.uint8), *held])
+        levels, at = entropy_levels(whole) if len(whole) else np.zeros(0, np.int16), 0
+        for data in held:
+            yield data, levels[at : at + max(0, len(data) - WINDOW + 1)]
+            at += len(data)
+
+    for text in texts:
+        held.append(_padded(text))
+        if sum(map(len, held)) >= BLOCK:
+            yield from done()
+            held = []
+    yield from done()
+
+
+def features(data: np.ndarray, levels: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """Hashes of the selected windows; ``rank`` is lowest for rare levels."""
-    data = _padded(text)
     if not len(data):
         return np.zeros(0, np.uint64)
-    order = rank[entropy_levels(data)].astype(np.int64) << 40 | np.arange(len(data) - WINDOW + 1)
+    # Rank and place in one number, which for most texts fits 32 bits.
+    bits, kind = (21, np.int32) if len(data) < 1 << 21 else (40, np.int64)
+    order = rank.astype(kind)[levels] << bits | np.arange(len(data) - WINDOW + 1, dtype=kind)
     least, width = order, 1
     while 2 * width <= min(WINDOW, len(order)):
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
-    winner, votes = np.unique(least & (1 << 40) - 1, return_counts=True)
+    # The winner only moves forward from one stretch to the next.
+    winner = least & (1 << bits) - 1
+    begins = np.flatnonzero(np.r_[True, winner[1:] != winner[:-1]])
+    winner, votes = winner[begins], np.diff(np.r_[begins, len(winner)])
     chosen = winner[votes >= min(VOTES, votes.max())]
     words = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[chosen].copy().view(np.uint64)
     value = np.full(len(chosen), 0x9E3779B97F4A7C15, np.uint64)
@@ -80,9 +104,12 @@ def features(text: bytes, rank: np.ndarray) -> np.ndarray:
     return value
 
 
-def fingerprint(text: bytes, rank: np.ndarray) -> np.ndarray:
-    """The text's Bloom filters, one a row; none for an empty text."""
-    found = features(text, rank)
+def fingerprints(texts: Iterable[bytes], rank: np.ndarray) -> list[np.ndarray]:
+    """Each text's Bloom filters, one a row; none for an empty text."""
+    return [_filters(features(data, levels, rank)) for data, levels in with_levels(texts)]
+
+
+def _filters(found: np.ndarray) -> np.ndarray:
     _, first = np.unique(found, return_index=True)
     found = found[np.sort(first)]
     bits = 8 * FILTER_BYTES
@@ -119,10 +146,8 @@ def entropy_ranks(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                data = _padded((text.as_py() or "").encode())
-                if len(data):
-                    total += np.bincount(entropy_levels(data), minlength=LEVELS)
+            for _, levels in with_levels((text.as_py() or "").encode() for text in batch.column(0)):
+                total += np.bincount(levels, minlength=LEVELS)
         yield pa.record_batch([pa.array(np.arange(LEVELS)), pa.array(total)], ["level", "n"])
 
     seen = docs.select("text").mapInArrow(count, "level long, n long").groupBy("level").agg(F.sum("n").alias("n"))
@@ -175,31 +200,29 @@ def compare_fingerprints(docs: DataFrame) -> DataFrame:
     rank = docs.sparkSession.sparkContext.broadcast(entropy_ranks(docs))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-
-        def row(doc_id: int | None, text: str, own: np.ndarray, next_text: str, next_own: np.ndarray) -> tuple:
-            half = len(text) // 2
-            edited = (text[: len(text) - half] + next_text[:half]).encode()
-            changed = fingerprint(edited, rank.value)
-            prints = [base64.b64encode(x.tobytes()).decode() for x in (own, changed)]
-            return doc_id, len(text), hashlib.sha256(edited).hexdigest(), *prints, likeness(own, changed), likeness(own, next_own)
-
         names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-        seen_copy = False
+        last, ended = [], False
         for batch in batches:
-            rows = []
-            for doc_id, text, own in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                if seen_copy:
-                    break  # rows that repeat the id of the copy
-                text = text.as_py()
-                here = fingerprint(text.encode(), rank.value)
-                if last:
-                    rows.append(row(*last, text, here))
-                last = (doc_id, text, here)
-                seen_copy = not own
-            if rows:
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+            own = batch.column(2).to_pylist()
+            if ended:
+                break  # rows that repeat the id of the copy
+            # The copy of the next range's first document ends this range.
+            n = own.index(False) + 1 if False in own else len(own)
+            ended = n < len(own) or not all(own)
+            texts = batch.column(1).to_pylist()[:n]
+            rows = last + list(zip(batch.column(0).to_pylist(), texts, fingerprints(map(str.encode, texts), rank.value)))
+            edited = []
+            for (_, text, _), (_, after, _) in zip(rows, rows[1:]):
+                half = len(text) // 2
+                edited.append((text[: len(text) - half] + after[:half]).encode())
+            found = []
+            for (doc_id, text, here), (_, _, after), new, changed in zip(rows, rows[1:], edited, fingerprints(edited, rank.value)):
+                shown = [base64.b64encode(x.tobytes()).decode() for x in (here, changed)]
+                found.append((doc_id, len(text), hashlib.sha256(new).hexdigest(), *shown, likeness(here, changed), likeness(here, after)))
+            last = rows[-1:]
+            if found:
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
 
     schema = (
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
