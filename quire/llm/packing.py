@@ -75,8 +75,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, ke
         encoder = TextEncoder(shared.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py()) + end
+            texts = (text.as_py() for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
+                ids += end
                 total = len(ids) // 4
                 at, piece = 0, 0
                 while at < total:

@@ -78,9 +78,9 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> No
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id) < 1 << 16 else 4
         for batch in batches:
             rows = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.frombuffer(encoder.encode(text.as_py()), "<u4")
-                rows.append(frame(key, np.append(ids, end_id), width))
+            texts = (text.as_py() for text in batch.column(1))
+            for key, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
+                rows.append(frame(key, np.append(np.frombuffer(ids, "<u4"), end_id), width))
             yield pa.record_batch([pa.array(rows, pa.binary())], ["record"])
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 
 # The tokenizers' split rules never join characters across the place where a
 # run of white space begins, so a text's ids are those of these pieces in turn.
@@ -15,6 +16,8 @@ _UNSURE = re.compile("[\x1c-\x1f]")
 # Pieces remembered per task, and the longest that is worth it.
 REMEMBERED = 400_000
 LONGEST = 100
+# Characters of text whose new words are encoded in one call.
+TOGETHER = 1 << 20
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -37,20 +40,27 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of one text; none for null and empty."""
-        if not text:
-            return b""
-        if _UNSURE.search(text):
-            return self._encode([text])[0]
-        pieces = _PIECE.findall(text)
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; none for null and empty."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= TOGETHER:
+                yield from self._encode_together(held)
+                held, size = [], 0
+        yield from self._encode_together(held)
+
+    def _encode_together(self, texts: list[str]) -> list[bytes]:
+        """One call for the new words of many texts costs far less than many."""
+        pieces = [[t] if _UNSURE.search(t) else _PIECE.findall(t) for t in texts]
         known = self.known
-        new = [p for p in set(pieces) if p not in known]
-        if not new:
-            return b"".join(map(known.__getitem__, pieces))
-        found = dict(zip(new, self._encode(new)))
-        if len(known) + len(found) > REMEMBERED:
-            found |= {p: known[p] for p in set(pieces) if p in known}
+        new = list(set().union(*pieces).difference(known))
+        known.update(zip(new, self._encode(new)))
+        found = [b"".join(map(known.__getitem__, p)) for p in pieces]
+        if len(known) > REMEMBERED:
             known.clear()
-        known.update((p, ids) for p, ids in found.items() if len(p) <= LONGEST)
-        return b"".join([found[p] if p in found else known[p] for p in pieces])
+        for p in new:
+            if len(p) > LONGEST:
+                known.pop(p, None)
+        return found

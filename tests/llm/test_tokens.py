@@ -24,8 +24,9 @@ def docs(spark, rows):
 def test_pieces_encode_as_the_whole_text(name):
     definition = tokenizer_json(name)
     encoder, plain = TextEncoder(definition), Tokenizer.from_str(definition)
-    for text in TEXTS * 2:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
+    want = [plain.encode(text or "", add_special_tokens=False).ids for text in TEXTS]
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(TEXTS)] == want
 
 
 def test_records_read_back(spark, scratch):
@@ -34,7 +35,8 @@ def test_records_read_back(spark, scratch):
     definition = tokenizer_json("word_bpe_49k.json")
     token_records.write_records(docs(spark, rows), f"{scratch}/records", definition, 1)
     encoder = TextEncoder(definition)
-    want = sorted((-1 if i is None else i, [*np.frombuffer(encoder.encode(t), "<u4").tolist(), 1]) for i, t in rows)
+    encoded = encoder.encode(t for _, t in rows)
+    want = sorted((-1 if i is None else i, [*np.frombuffer(ids, "<u4").tolist(), 1]) for (i, _), ids in zip(rows, encoded))
     read = token_records.read_records(spark, f"{scratch}/records").collect()
     assert sorted((-1 if r.doc_id is None else r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in read) == want
     index = token_records.with_start(token_records.write_index(spark, f"{scratch}/records", f"{scratch}/index")).collect()
@@ -81,7 +83,7 @@ def test_packed_documents_hold_every_token(spark):
     packed = packing.pack(pieces, 64)
     found = packed.collect()
     encoder = TextEncoder(definition)
-    total = sum(len(encoder.encode(t)) // 4 + 1 for _, t in rows)
+    total = sum(len(ids) // 4 + 1 for ids in encoder.encode(t for _, t in rows))
     assert sum(r.length for r in found) == total
     filled = {r.sequence_id: r.ids for r in packing.sequences(packed).collect()}
     assert all(len(ids) <= 4 * 64 for ids in filled.values())
