@@ -28,25 +28,28 @@ def check_n(n: int) -> int:
     return n
 
 
-# Up to this N the ranked rows are few enough to number in one task: Spark
-# keeps a bounded heap for a global top N and limits each group before the
-# shuffle (its own threshold for that is 1000 rows per group).
-SMALL_N = 1000
+def top_n(df: DataFrame, n: int, order: Sequence[Column], spread: bool = False) -> DataFrame:
+    """The first ``n`` rows by ``order``, with ``rank`` from 1.
 
-
-def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
-    """The first ``n`` rows by ``order``, with ``rank`` from 1."""
+    The ``n`` rows are numbered in one task. With ``spread``, for an ``n`` of
+    many millions, they are numbered in many (see :func:`ranked_by_sort`).
+    """
     n = check_n(n)
-    if n > SMALL_N:
+    if spread:
         return ranked_by_sort(df, [], order, n)
     limited = df.orderBy(*order).limit(n)
     return limited.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def top_n_per_group(df: DataFrame, group: Sequence[str], n: int, order: Sequence[Column]) -> DataFrame:
-    """The first ``n`` rows of each group by ``order``, with ``rank`` from 1."""
+def top_n_per_group(df: DataFrame, group: Sequence[str], n: int, order: Sequence[Column], spread: bool = False) -> DataFrame:
+    """The first ``n`` rows of each group by ``order``, with ``rank`` from 1.
+
+    Each group is ranked in one task, which gets at most ``n`` rows from every
+    other task while ``n`` is below 1000. With ``spread``, for a larger ``n``,
+    a group is ranked in many tasks (see :func:`ranked_by_sort`).
+    """
     n = check_n(n)
-    if n > SMALL_N:
+    if spread:
         return ranked_by_sort(df, group, order, n)
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(n))

@@ -197,26 +197,42 @@ def speeches(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFr
     """Every speech of every file: ``file_id, open_line_no, path, lines, words``.
 
     A speech opens at a row containing ``<SPEECH`` and runs up to the next
-    row containing ``<SPEECH`` or ``</SPEECH``. Each such marker row cuts the
-    file's content just before itself, so speeches are units of
-    :func:`spanning_segments` and are assembled with the same single shuffle.
-    A unit is a speech when its first row holds ``<SPEECH``; ``lines`` counts
-    its non-null rows after the opening one, ``words`` its non-empty words.
+    row containing ``<SPEECH`` or ``</SPEECH``. ``lines`` counts its non-null
+    rows after the opening one, ``words`` its non-empty words.
+
+    Words are counted before anything is shuffled, so only numbers move. Rows
+    are summed per block and latest marker; then the few sums at a block's
+    ends are joined up with those of the blocks before and after.
     """
-    def cut_before_markers(text: Column) -> Column:
-        row = F.concat(text, F.lit("\n"))
-        marker = text.contains("<SPEECH") | text.contains("</SPEECH")
-        return F.when(marker, F.array(F.lit(""), row)).otherwise(F.array(row))
-
-    units = spanning_segments(lines, cut_before_markers, keep_piece=lambda p: p != "", block_lines=block_lines)
-    opening = F.substring_index(F.col("text"), "\n", 1)
-    words = F.regexp_count(F.lower(T.strip_tags("text")), F.lit(r"\p{L}+"))
-    return units.where(opening.contains("<SPEECH")).select(
+    text = F.col("text")
+    is_marker = text.contains("<SPEECH") | text.contains("</SPEECH")
+    marker = F.struct("line_no", "line_id", text.contains("<SPEECH").alias("opens"), "path")
+    words = F.regexp_count(F.lower(T.strip_tags("text")), F.lit(r"\p{L}+")).cast("long")
+    rows = lines.where(text.isNotNull()).select(
+        "file_id", *ORDER, _block(block_lines).alias("block"), F.when(is_marker, marker).alias("marker"), words.alias("words")
+    )
+    block = Window.partitionBy("file_id", "block")
+    sums = (
+        rows.withColumn("latest", F.max("marker").over(block.orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("last", F.max("marker").over(block))
+        .groupBy("file_id", "block", "latest", "last")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("words").alias("words"))
+    )
+    is_open = F.coalesce(F.col("latest") == F.col("last"), F.lit(True))
+    so_far = Window.partitionBy("file_id").orderBy("block", F.asc_nulls_first("latest")).rowsBetween(Window.unboundedPreceding, 0)
+    joined = (
+        sums.where(is_open)
+        .withColumn("latest", F.last("latest", ignorenulls=True).over(so_far))
+        .groupBy("file_id", "latest")
+        .agg(F.sum("rows").alias("rows"), F.sum("words").alias("words"))
+    )
+    found = sums.where(~is_open).select("file_id", "latest", "rows", "words").unionByName(joined)
+    return found.where("latest.opens").select(
         "file_id",
-        F.col("line_no").alias("open_line_no"),
-        "path",
-        (F.col("pieces") - 1).cast("long").alias("lines"),
-        words.cast("long").alias("words"),
+        F.col("latest.line_no").alias("open_line_no"),
+        F.col("latest.path").alias("path"),
+        (F.col("rows") - 1).alias("lines"),
+        "words",
     )
 
 

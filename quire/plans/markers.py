@@ -56,9 +56,8 @@ def marker_balance_check(spark: SparkSession, data_dir: str, glob: str = T.DEFAU
 def speech_word_counts(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
     """Every speech: ``file_id, open_line_no, lines, words``.
 
-    Each marker row cuts the file's content before itself, so a speech is a
-    run of rows assembled like a sentence that spans lines (one shuffle,
-    blocks of lines so a large file is spread over many tasks).
+    Only each row's number of words is shuffled, in blocks of lines, so a
+    large file is spread over many tasks.
     """
     return _speeches(spark, data_dir, glob).select("file_id", "open_line_no", "lines", "words")
 

@@ -1,9 +1,8 @@
 """Statistics per play, per genre and per character file.
 
 A corpus row belongs to the play of its file in the listing; rows of
-unlisted or play-less files are left out. Plays are attached to lines before
-words are exploded (a lookup of one row per file), and every per-group
-aggregate is partial-aggregated before its shuffle. Per-group rankings use
+unlisted or play-less files are left out. Everything is counted per file
+first, so the listing never meets the text. Per-group rankings use
 ``row_number() <= n``, which Spark limits per group before the shuffle.
 """
 
@@ -18,29 +17,15 @@ from quire.operators.sentences import file_sentences
 from quire.operators.words import explode_words
 from quire.plans.sentences import CORPUS_SENTENCES_SQL
 from quire.plans.words import UTF16_LENGTH_SQL
-from quire.sources.tables import corpus_lines, file_plays, listing, listing_fits_broadcast, with_play
+from quire.sources.tables import corpus_lines, file_plays, listing
 from quire.sources.tables import plays as plays_table
 
 
-def play_word_rows(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB, keep_empty: bool = True,
-                   small: bool | None = None) -> DataFrame:
-    """``play_id, word`` for every word occurrence of a play's corpus rows."""
-    lines = with_play(corpus_lines(spark, data_dir, glob, ["file_id", "text"]), spark, data_dir, small)
-    return explode_words(lines, keep=["play_id"], keep_empty=keep_empty)
-
-
 def word_counts_by_play(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
     """Exact ``occurrences`` per ``play_id, word`` (empty word included).
 
-    With a listing small enough to broadcast, plays are attached to lines
-    map-side and words counted per play. Beyond that bound, words are first
-    counted per (file, word), which is far smaller than the text, and only
-    those counts are joined to the listing and summed per play.
+    Words are counted per file first; only those counts meet the listing.
     """
-    if listing_fits_broadcast(spark, data_dir):
-        return play_word_rows(spark, data_dir, glob, small=True).groupBy("play_id", "word").agg(
-            F.count(F.lit(1)).alias("occurrences")
-        )
     words = explode_words(corpus_lines(spark, data_dir, glob, ["file_id", "text"]), keep=["file_id"])
     per_file = words.groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("n"))
     return (
@@ -241,10 +226,15 @@ def empty_word_lines(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_G
 
 
 def approx_vocabulary_per_play(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
-    """Estimated distinct words per play (HyperLogLog++, about 1% error)."""
-    return play_word_rows(spark, data_dir, glob).groupBy("play_id").agg(
-        F.approx_count_distinct("word", rsd=0.01).cast("double").alias("distinct_words")
-    )
+    """Estimated distinct words per play (HyperLogLog, below 1% error).
+
+    Each file gets a sketch, and a play's sketches are merged. The sketch
+    skips empty strings, so words go in behind a letter.
+    """
+    words = explode_words(corpus_lines(spark, data_dir, glob, ["file_id", "text"]), keep=["file_id"])
+    per_file = words.groupBy("file_id").agg(F.hll_sketch_agg(F.concat(F.lit("w"), "word"), F.lit(15)).alias("sketch"))
+    merged = per_file.join(file_plays(spark, data_dir), "file_id").groupBy("play_id").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("play_id", F.hll_sketch_estimate("sketch").cast("double").alias("distinct_words"))
 
 
 def sample_lines_per_play(
@@ -256,10 +246,9 @@ def sample_lines_per_play(
     ``rand``), so every play, large or small, is sampled at the same rate
     without counting or grouping it first.
     """
-    lines = with_play(corpus_lines(spark, data_dir, glob, ["file_id", "line_id", "line_no", "text"]), spark, data_dir)
-    return lines.where(F.col("text").isNotNull() & (F.rand(seed) < F.lit(fraction))).select(
-        "play_id", "file_id", "line_id", "line_no", "text"
-    )
+    lines = corpus_lines(spark, data_dir, glob, ["file_id", "line_id", "line_no", "text"])
+    some = lines.where(F.col("text").isNotNull() & (F.rand(seed) < F.lit(fraction)))
+    return some.join(file_plays(spark, data_dir), "file_id").select("play_id", "file_id", "line_id", "line_no", "text")
 
 
 # DuckDB SQL over the word and sentence CTEs: a file's play comes from the

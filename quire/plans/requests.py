@@ -9,20 +9,21 @@ fits a 32-bit integer, and anything else falls back to 5.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from quire.functions import text as T
 from quire.functions.tasks import parse_n_series
 from quire.functions.glob import glob_regex_column
-from quire.operators.markers import marker_sums
+from quire.operators.markers import COLUMNS, marker_sums
 from quire.operators.ranking import by_count, by_length, top_n_per_group
 from quire.operators.sentences import file_sentences
 from quire.operators.words import explode_words
 from quire.plans.markers import structure_counters
 from quire.plans.sentences import longest_sentences
 from quire.plans.words import longest_words, most_common_words
+from quire.session import checkpoint_root
 from quire.sources.tables import read_table, script_lines
 
 # The job names a request may use, exactly as written.
@@ -65,96 +66,60 @@ def resolve_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_requests(read_table(spark, data_dir, "job_requests"))
 
 
-# Distinct globs matched against distinct paths in one broadcast batch.
-PATTERNS_PER_BATCH = 1024
-
-
-def _pattern_corpora(spark: SparkSession, data_dir: str, patterns: DataFrame) -> DataFrame:
-    """Corpus rows of every pattern: script lines plus ``search_pattern``.
-
-    Each distinct path is matched against each distinct glob. The globs are
-    numbered and broadcast in batches of at most ``PATTERNS_PER_BATCH``, so
-    every broadcast has a fixed bound whatever the number of requests; the
-    (path, glob) matches then join the lines on path.
-    """
-    numbered = patterns.withColumn("_i", F.row_number().over(Window.orderBy("search_pattern")) - 1)
-    total = numbered.count()
-    lines = script_lines(spark, data_dir)
-    paths = lines.select("path").distinct()
-    matched = None
-    for start in range(0, total, PATTERNS_PER_BATCH):
-        batch = numbered.where((F.col("_i") >= start) & (F.col("_i") < start + PATTERNS_PER_BATCH)).select(
-            "search_pattern", glob_regex_column(F.col("search_pattern")).alias("_re")
-        )
-        hits = paths.join(F.broadcast(batch), F.regexp_like(F.col("path"), F.col("_re"))).select(
-            "path", "search_pattern"
-        )
-        matched = hits if matched is None else matched.unionByName(hits)
-    if matched is None:
-        return lines.withColumn("search_pattern", F.lit(None).cast("string")).limit(0)
-    return lines.join(matched, "path")
+def _matches(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """``job_name, search_pattern, path`` for the files that each job and glob
+    asks for. Every distinct path is tried against every distinct glob."""
+    globs = requests.select("search_pattern").distinct()
+    globs = globs.withColumn("regex", glob_regex_column(F.col("search_pattern")))
+    found = lines.select("path").distinct().join(globs, F.regexp_like("path", F.col("regex"))).drop("regex")
+    return found.join(requests.select("job_name", "search_pattern").distinct(), "search_pattern")
 
 
 def run_requests(spark: SparkSession, data_dir: str, resolved: DataFrame) -> DataFrame:
     """Results of every ``ok`` request: ``request_id, rank, item, value``.
 
-    Requests that share a glob share one corpus; each job is computed once per
-    glob and ranked up to the largest N asked for it, then every request keeps
+    Words, sentences and markers are worked out once per file, however many
+    globs select it. Each glob's result is put together from those of its
+    files and ranked up to the largest N asked for; then every request keeps
     its own first N rows.
     """
+    checkpoint_root(spark)
     ok = resolved.where(F.col("status") == "ok").select("request_id", "job_name", "n", "search_pattern")
-    corpora = _pattern_corpora(spark, data_dir, ok.select("search_pattern").distinct())
-    key = ["search_pattern"]
-
-    def corpus_for(job: str) -> DataFrame:
-        wanted = ok.where(F.col("job_name") == job).select("search_pattern").distinct()
-        return corpora.join(wanted, "search_pattern", "left_semi")
-
-    def rank_limit(job: str) -> int:
-        top = ok.where(F.col("job_name") == job).agg(F.max("n")).first()[0]
-        return int(top or 0)
-
-    results = []
-    limit = rank_limit("MostCommonWordsJob")
-    if limit > 0:
-        words = explode_words(corpus_for("MostCommonWordsJob"), keep=key)
-        counts = words.groupBy(*key, "word").agg(F.count(F.lit(1)).alias("occurrences"))
-        ranked = top_n_per_group(counts, key, limit, by_count())
-        results.append(("MostCommonWordsJob", ranked.select(*key, "rank", F.col("word").alias("item"), F.col("occurrences").alias("value"))))
-    limit = rank_limit("LongestWordsJob")
-    if limit > 0:
-        words = explode_words(corpus_for("LongestWordsJob"), keep=key)
-        vocab = words.distinct().withColumn("length", T.utf16_length("word"))
-        ranked = top_n_per_group(vocab, key, limit, by_length("word"))
-        results.append(("LongestWordsJob", ranked.select(*key, "rank", F.col("word").alias("item"), F.col("length").alias("value"))))
-    limit = rank_limit("LongestSentencesJob")
-    if limit > 0:
-        sentences = file_sentences(corpus_for("LongestSentencesJob"), by=(*key, "file_id"))
-        ranked = top_n_per_group(sentences.select(*key, "sentence", "length"), key, limit, by_length("sentence"))
-        results.append(("LongestSentencesJob", ranked.select(*key, "rank", F.col("sentence").alias("item"), F.col("length").alias("value"))))
-    counters = marker_sums(corpus_for("CalculateExtraCounters"), by=key)
-    stacked = counters.select(
-        *key,
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i + 1).alias("rank"), F.lit(label).alias("item"), F.col(name).alias("value"))
-                    for i, (label, name) in enumerate((("ACTS", "acts"), ("SCENES", "scenes"), ("SPEECHES", "speeches")))
-                ]
-            )
-        ),
+    limits = {r["job_name"]: r["n"] for r in ok.groupBy("job_name").agg(F.max("n").alias("n")).collect()}
+    lines = script_lines(spark, data_dir)
+    matches = _matches(lines, ok).checkpoint()
+
+    def files_of(*jobs: str) -> DataFrame:
+        return matches.where(F.col("job_name").isin(*jobs)).select("search_pattern", "path").distinct()
+
+    def lines_of(*jobs: str) -> DataFrame:
+        return lines.join(files_of(*jobs).select("path").distinct(), "path", "left_semi")
+
+    def ranked(job: str, rows: DataFrame, item: str, value: str, order: list) -> DataFrame:
+        top = top_n_per_group(rows, ["search_pattern"], limits.get(job, 0), order, spread=True)
+        return top.select(F.lit(job).alias("job_name"), "search_pattern", "rank", F.col(item).alias("item"), F.col(value).alias("value"))
+
+    common, longest, sentence, counters = JOBS
+    counts = explode_words(lines_of(common, longest), keep=["path"]).groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.checkpoint()
+    by_word = counts.join(files_of(common), "path").groupBy("search_pattern", "word").agg(F.sum("n").alias("occurrences"))
+    words = counts.join(files_of(longest), "path").select("search_pattern", "word").distinct()
+    sentences = file_sentences(lines_of(sentence)).select("path", "sentence", "length").join(files_of(sentence), "path")
+    sums = marker_sums(lines_of(counters), by=["path"]).join(files_of(counters), "path").groupBy("search_pattern").agg(
+        *[F.sum(name).alias(name) for name, _ in COLUMNS]
     )
-    results.append(("CalculateExtraCounters", stacked))
-
-    out = None
-    for job, ranked in results:
-        reqs = ok.where(F.col("job_name") == job)
-        rows = reqs.join(ranked, "search_pattern").where(
-            (F.col("job_name") == "CalculateExtraCounters") | (F.col("rank") <= F.col("n"))
-        )
-        rows = rows.select("request_id", F.col("rank").cast("int"), "item", F.col("value").cast("long"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    totals = F.array(*[
+        F.struct(F.lit(i).alias("rank"), F.lit(label).alias("item"), F.col(name).alias("value"))
+        for i, ((label, _), (name, _)) in enumerate(zip(T.MARKERS, COLUMNS), 1)
+    ])
+    found = (
+        ranked(common, by_word, "word", "occurrences", by_count())
+        .unionByName(ranked(longest, words.withColumn("length", T.utf16_length("word")), "word", "length", by_length("word")))
+        .unionByName(ranked(sentence, sentences, "sentence", "length", by_length("sentence")))
+        .unionByName(sums.select(F.lit(counters).alias("job_name"), "search_pattern", F.inline(totals)))
+    )
+    own = ok.join(found, ["job_name", "search_pattern"]).where((F.col("job_name") == counters) | (F.col("rank") <= F.col("n")))
+    return own.select("request_id", F.col("rank").cast("int"), "item", F.col("value").cast("long"))
 
 
 def run_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,34 +56,5 @@ def file_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# A file-to-play table of at most this many rows (16 bytes each) is sent to
-# every task; a larger listing is joined by shuffling instead.
-BROADCAST_FILES = 2_000_000
-
-
-def listing_fits_broadcast(spark: SparkSession, data_dir: str) -> bool:
-    """Whether the file-to-play table is small enough to broadcast.
-
-    This counts the listed files once (a small job over the listing), so the
-    broadcast below always has a checked size.
-    """
-    return file_plays(spark, data_dir).count() <= BROADCAST_FILES
-
-
-def with_play(lines: DataFrame, spark: SparkSession, data_dir: str, small: bool | None = None) -> DataFrame:
-    """Attach ``play_id`` to corpus rows; rows of unlisted or play-less files
-    are left out.
-
-    When the file-to-play table fits the broadcast bound it is broadcast, so
-    the lines are not shuffled for the join; otherwise both sides are
-    shuffled by file_id, with adaptive skew splitting for a very large file
-    (callers that count can aggregate per file first, see
-    ``quire.plans.plays.word_counts_by_play``).
-    """
-    small = listing_fits_broadcast(spark, data_dir) if small is None else small
-    plays_of_files = file_plays(spark, data_dir)
-    return lines.join(F.broadcast(plays_of_files) if small else plays_of_files, "file_id", "inner")
-
-
 def plays(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     return read_table(spark, data_dir, "plays", columns)

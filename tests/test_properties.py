@@ -94,7 +94,7 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 
 
 def test_large_n_ranking_matches_window(spark, data_root):
-    from quire.operators.ranking import by_count, ranked_by_sort
+    from quire.operators.ranking import by_count, ranked_by_sort, top_n
 
     d = os.path.join(data_root, "sf0.01")
     counts = plays.word_counts_by_play(spark, d)
@@ -103,9 +103,9 @@ def test_large_n_ranking_matches_window(spark, data_root):
     want = counts.withColumn("rank", F.row_number().over(w)).where("rank <= 2000")
     cols = ["play_id", "word", "occurrences", "rank"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
-    top = words.most_common_words(spark, d, 5000)
+    top = top_n(words.word_counts(spark, d), 5000, by_count(), spread=True)
     assert [r["rank"] for r in top.orderBy("rank").collect()] == list(range(1, min(5000, words.word_counts(spark, d).count()) + 1))
-    assert top.orderBy("rank").limit(5).collect() == words.most_common_words(spark, d, 5).orderBy("rank").collect()
+    assert top.select("rank", "word", "occurrences").orderBy("rank").limit(5).collect() == words.most_common_words(spark, d, 5).orderBy("rank").collect()
 
 
 def test_large_n_ranking_keeps_null_groups(spark):
@@ -118,15 +118,17 @@ def test_large_n_ranking_keeps_null_groups(spark):
         ("", 1, "x"), ("", 2, "y"), ("", 3, "z"), ("a", 1, "x"), ("a", 2, "y"), ("a", 3, "z")]
 
 
-def test_play_counts_without_broadcast_match(spark, data_root, monkeypatch):
-    import quire.sources.tables as tables
+def test_speeches_move_no_text_and_cross_blocks(spark):
+    from quire.operators.sentences import speeches
 
-    d = os.path.join(data_root, "odd")
-    small = sorted(tuple(r) for r in plays.word_counts_by_play(spark, d).collect())
-    monkeypatch.setattr(tables, "BROADCAST_FILES", 0)
-    assert not tables.listing_fits_broadcast(spark, d)
-    large = sorted(tuple(r) for r in plays.word_counts_by_play(spark, d).collect())
-    assert large == small
+    texts = ["before", "<SPEECH 1> a b", None, "c", "</SPEECH 1>", "d", "<SPEECH 2>", "e f", "g", "<SPEECH 3> h"]
+    rows = [(1, i, i, "p", t) for i, t in enumerate(texts)] + [(2, i, i, "q", "no marker") for i in range(50)]
+    lines = spark.createDataFrame(rows, "file_id long, line_no long, line_id long, path string, text string")
+    for block in (1, 2, 3, 100):
+        got = sorted(tuple(r) for r in speeches(lines, block).collect())
+        assert got == [(1, 1, "p", 1, 3), (1, 6, "p", 2, 3), (1, 9, "p", 0, 1)]
+    plan = speeches(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan
 
 
 def test_sentences_read_and_shuffle_text_once(spark, data_root):
