@@ -112,36 +112,36 @@ def publish_requests(spark: SparkSession, data_dir: str, root: str, run_id: int
     resolved = requests.resolve_job_requests(spark, data_dir)
     checkpoint_root(spark)
     results = requests.run_requests(spark, data_dir, resolved).join(
-        resolved.select("request_id", "tmp_prefix"), "request_id"
+        resolved.select("request_id", "job_name", "tmp_prefix"), "request_id"
     ).checkpoint()
     root = reports.with_slash(root)
     ok = resolved.where(F.col("status") == "ok").select("request_id", "job_name", "out_dir", "tmp_prefix").collect()
-    for tmp in sorted({r["tmp_prefix"] for r in ok}):
-        staging = f"{root}{tmp}requests-{run_id}"
-        (
-            results.where(F.col("tmp_prefix") == tmp)
-            .repartition("request_id")
-            .sortWithinPartitions("request_id", "rank")
-            .select("request_id", "item", "value")
-            .write.mode("overwrite")
-            .partitionBy("request_id")
-            .option("sep", "|")
-            .option("header", True)
-            .csv(staging)
-        )
+    for tmp, job in sorted({(r["tmp_prefix"], r["job_name"]) for r in ok}):
+        staging = f"{root}{tmp}requests-{job}-{run_id}"
+        own = results.where((F.col("tmp_prefix") == tmp) & (F.col("job_name") == job))
+        own = own.repartition("request_id").sortWithinPartitions("request_id", "rank")
+        if job == COUNTERS_JOB:
+            header, ext = "", ".txt"
+            lines = own.select("request_id", F.concat("item", F.lit(": "), F.col("value").cast("string")).alias("line"))
+            lines.write.partitionBy("request_id").text(staging)
+        else:
+            item, value = RANKED_JOBS[job][1]
+            header, ext = f"{item}|{value}\n", ".csv"
+            rows = own.select("request_id", F.col("item").alias(item), F.col("value").alias(value))
+            rows.write.partitionBy("request_id").option("sep", "|").option("header", True).csv(staging)
         fs = reports._Fs(spark, staging)
-        for r in (r for r in ok if r["tmp_prefix"] == tmp):
+        for r in (r for r in ok if (r["tmp_prefix"], r["job_name"]) == (tmp, job)):
             folder = f"{staging}/request_id={r['request_id']}"
             target = f"{root}{r['out_dir']}{run_id}/request-{r['request_id']}"
             if not fs.fs.exists(fs.path(folder)):
                 # An empty corpus still gets its report: the header alone.
-                out = fs.fs.create(fs.path(f"{target}/{r['job_name']}_0-of-1.csv"), True)
-                out.writeBytes("item|value\n")
+                out = fs.fs.create(fs.path(f"{target}/{job}_0-of-1.csv"), True)
+                out.writeBytes(header)
                 out.close()
                 continue
-            parts = fs.parts(folder, ".csv")
+            parts = fs.parts(folder, ext)
             for i, part in enumerate(parts):
-                fs.move(part, f"{target}/{r['job_name']}_{i}-of-{len(parts)}.csv")
+                fs.move(part, f"{target}/{job}_{i}-of-{len(parts)}.csv")
         fs.remove_tree(staging)
     return resolved.select(
         "request_id", "job_name", "status", (F.col("status") == "ok").alias("ran"), F.lit(run_id).alias("run_id")

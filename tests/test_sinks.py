@@ -131,4 +131,9 @@ def test_publish_requests_layout(spark, data_root, scratch):
         report = [f for f in files if f.endswith(".csv")]
         assert report == [f"{req['job_name']}_0-of-1.csv"]
         with open(os.path.join(folder, report[0])) as fh:
-            assert fh.readline().strip() == "item|value"
+            first = fh.readline().strip()
+        headers = {job: "|".join(columns) for job, (_, columns) in jobs.RANKED_JOBS.items()}
+        if req["job_name"] in headers:
+            assert first == headers[req["job_name"]]
+        else:
+            assert not first or first.startswith("ACTS: ")
