@@ -1,22 +1,25 @@
-"""Near-duplicate embeddings, found through shared spherical caps.
-
-A filter is a random direction; it takes every vector within a cap around it.
-Two vectors at a small angle fall into a common cap with high probability for
-each cap that one of them is in. Directions are product codes: after a random
-rotation, each block of dimensions has a small codebook, and every combination
-of codes is a direction. So a vector finds all its filters among millions
-without trying each: partial sums that can't reach the threshold are dropped
-block by block. Vectors that share a filter are compared exactly.
-
-A pair that shares several filters counts in the first one only. A filter with
-many vectors is split, and each two of its parts meet in a task of their own.
+"""Near-duplicate embeddings, found through shared directions.
+
+A filter is a random direction that takes the vectors closest to it in rank:
+each vector is in its ``FILTERS`` best directions of each of several turns of
+the space, so none is left without. Directions are product codes: after a
+random rotation, each half of the dimensions has a small codebook, and every
+combination of codes is a direction. So a vector finds its best ones among
+millions without trying each. Vectors that share a filter are compared exactly.
+
+How likely two vectors share a filter depends on their angle and on how many
+directions there are, not on the data. So the number of directions, which
+grows with the table, is held where pairs at the least cosine still meet.
+
+Exact copies are one vector with a count. A pair that shares several filters
+counts in the first one only. A filter with many vectors is split, and each two
+of its parts meet in a task of their own.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -26,62 +29,87 @@ from pyspark.sql import functions as F
 from quire.llm.common import read_table, sorted_groups, stored
 from quire.llm.graph import components
 
-# Filters that a vector is in, and vectors that a filter takes, on average.
-FILTERS_PER_VECTOR = 48
-VECTORS_PER_FILTER = 4
-# Directions up to which two blocks of dimensions do; then three.
-TWO_BLOCKS = 1 << 22
+# Rotations, filters of a vector in each, and vectors in a filter on average.
+TURNS = 6
+FILTERS = 4
+VECTORS_PER_FILTER = 32
+# Share of pairs at the least cosine that may miss each other, and the random
+# pairs that it is measured on.
+MISSED = 0.001
+PAIRS = 2000
 # Vectors of one filter that are compared in one task.
 PART = 2000
 
 
-def _directions(n: int, size: int) -> tuple[np.ndarray, list[np.ndarray], float]:
-    """A rotation, a codebook per block, and the threshold on the sum."""
+def directions(size: int, codes: int) -> list[tuple[np.ndarray, list[np.ndarray]]]:
+    """A rotation and the codebooks of its blocks, for each turn."""
     random = np.random.default_rng(20)
-    wanted = max(64, n * FILTERS_PER_VECTOR // VECTORS_PER_FILTER)
-    blocks = min(size, 2 if wanted <= TWO_BLOCKS else 3)
-    codes = math.ceil(wanted ** (1 / blocks))
-    rotation = np.linalg.qr(random.normal(size=(size, size)))[0]
-    books = []
-    for part in np.array_split(np.arange(size), blocks):
-        book = random.normal(size=(codes, len(part)))
-        books.append(book / np.linalg.norm(book, axis=1, keepdims=True) / math.sqrt(blocks))
-    share = min(0.5, FILTERS_PER_VECTOR / codes**blocks)
-    return rotation, books, NormalDist().inv_cdf(1 - share) / math.sqrt(size)
-
-
-def filters_of(vectors: np.ndarray, books: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """All (row, filter) with the vector's sum of scores at the threshold."""
-    ends = np.cumsum([0, *[b.shape[1] for b in books]])
-    scores = [vectors[:, i:j] @ book.T for i, j, book in zip(ends, ends[1:], books)]
-    best = np.cumsum([s.max(axis=1) for s in scores[::-1]], axis=0)[::-1]
-    row, code, total = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
-    for k, s in enumerate(scores):
-        rest = best[k + 1][row] if k + 1 < len(scores) else 0.0
-        sums = total[:, None] + s[row]
-        at, own = np.nonzero(sums >= (threshold - rest)[:, None] if k + 1 < len(scores) else sums >= threshold)
-        row, code, total = row[at], code[at] * s.shape[1] + own, sums[at, own]
-    return row, code
-
-
-def _assign(size: int, rotation: np.ndarray, books: list[np.ndarray], threshold: float):
+    turns = []
+    for _ in range(TURNS):
+        rotation = np.linalg.qr(random.normal(size=(size, size)))[0]
+        books = [random.normal(size=(codes, len(part))) for part in np.array_split(np.arange(size), min(size, 2))]
+        turns.append((rotation, [(b / np.linalg.norm(b, axis=1, keepdims=True)).astype(np.float32) for b in books]))
+    return turns
+
+
+def _best(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of each row's ``FILTERS`` highest scores, and the scores."""
+    at = np.argpartition(-scores, min(FILTERS, scores.shape[1]) - 1, axis=1)[:, :FILTERS]
+    return at, np.take_along_axis(scores, at, 1)
+
+
+def filters_of(vectors: np.ndarray, turns: list[tuple[np.ndarray, list[np.ndarray]]]) -> np.ndarray:
+    """The numbers of each vector's filters, as many for every vector."""
+    found, first = [], 0
+    for rotation, books in turns:
+        turned = (vectors @ rotation).astype(np.float32)
+        code, total, start = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1), np.float32), 0
+        for book in books:
+            own, score = _best(turned[:, start : start + book.shape[1]] @ book.T)
+            sums = (total[:, :, None] + score[:, None]).reshape(len(vectors), -1)
+            codes = (code[:, :, None] * len(book) + own[:, None]).reshape(len(vectors), -1)
+            at, total = _best(sums)
+            code, start = np.take_along_axis(codes, at, 1), start + book.shape[1]
+        found.append(code + first)
+        first += math.prod(len(b) for b in books)
+    return np.concatenate(found, axis=1)
+
+
+def codes_for(n: int, size: int, least: float) -> int:
+    """Codes per block for ``n`` vectors: as many as fill the filters evenly,
+    or fewer if pairs at a cosine of ``least`` would miss each other."""
+    random = np.random.default_rng(21)
+    a, b = random.normal(size=(2, PAIRS, size))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-9)
+    b = least * a + math.sqrt(max(0.0, 1 - least * least)) * b
+    codes = math.ceil(max(1, n * FILTERS / VECTORS_PER_FILTER) ** (1 / min(size, 2)))
+    while codes > 1:
+        turns = directions(size, codes)
+        met = (filters_of(a, turns)[:, :, None] == filters_of(b, turns)[:, None]).any(axis=(1, 2))
+        if met.mean() >= 1 - MISSED:
+            break
+        codes = codes * 2 // 3
+    return codes
+
+
+def _assign(size: int, codes: int):
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = directions(size, codes)
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
                 part = batch.slice(i, 1000)
-                vectors = part.column(1).flatten().to_numpy().reshape(-1, size).astype(np.float64)
-                turned = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ rotation
-                row, code = filters_of(turned, books, threshold)
-                ends = np.searchsorted(row, np.arange(len(vectors) + 1)).astype(np.int32)
-                yield pa.record_batch(
-                    [part.column(0), part.column(1), pa.ListArray.from_arrays(pa.array(ends), pa.array(code))],
-                    ["node", "vector", "filters"],
-                )
+                vectors = part["vector"].flatten().to_numpy().reshape(-1, size)
+                found = filters_of(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), turns)
+                ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
+                filters = pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))
+                yield pa.record_batch([part["node"], part["vector"], part["copies"], filters], ["node", "vector", "copies", "filters"])
 
     return assign
 
 
-def _compare(size: int, least: float):
+def _compare(least: float):
     """Links in each filter: how many a vector has, and its group's first."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +117,8 @@ def _compare(size: int, least: float):
             if group.num_rows < 2:
                 continue
             here, left, right = (group.column(k)[0].as_py() for k in ("filter", "left", "right"))
-            vectors = group["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size).astype(np.float64)
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            vectors = group["vector"].combine_chunks().flatten().to_numpy().reshape(group.num_rows, -1)
+            vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
             linked = vectors @ vectors.T >= least
             np.fill_diagonal(linked, False)
             if left != right:
@@ -109,7 +137,7 @@ def _compare(size: int, least: float):
             if not len(some):
                 continue
             linked = linked[np.ix_(some, some)]
-            count = linked.sum(axis=1)
+            count = linked @ group["copies"].to_numpy()[some]
             np.fill_diagonal(linked, True)
             label = np.arange(len(some))
             while True:
@@ -138,29 +166,34 @@ def link_embeddings(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     repeat id and vector count as one vector.
     """
     named = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
-    named = named.withColumn("node", F.xxhash64("vec_id", "vector"))
-    usable = named.where(_usable(F.col("vector")) & F.col("vec_id").isNotNull())
-    n, size = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-    size = size or 1
-    usable = usable.where(F.size("vector") == size).groupBy("node").agg(F.first("vector").alias("vector"))
-    schema = "node long, vector array<double>, filters array<long>"
-    placed = stored(usable.mapInArrow(_assign(size, *_directions(n, size)), schema), "filters")
-
-    entries = placed.select("node", "vector", "filters", F.explode("filters").alias("filter"))
+    named = named.withColumn("node", F.when(_usable(F.col("vector")) & F.col("vec_id").isNotNull(), F.xxhash64("vector")))
+    usable = named.where("node is not null")
+    copies = usable.select("node", "vec_id").distinct().groupBy("node").agg(F.count("*").alias("copies"))
+    distinct = stored(usable.groupBy("node").agg(F.first("vector").alias("vector")).join(copies, "node"), "vectors")
+    size = distinct.agg(F.max(F.size("vector"))).first()[0] or 1
+    distinct = distinct.where(F.size("vector") == size)
+    schema = "node long, vector array<double>, copies long, filters array<long>"
+    placed = stored(distinct.mapInArrow(_assign(size, codes_for(distinct.count(), size, least)), schema), "filters")
+
+    entries = placed.withColumn("filter", F.explode("filters"))
     taken = placed.select(F.explode("filters").alias("filter")).groupBy("filter").agg(F.count("*").alias("n"))
     large = stored(taken.where(F.col("n") > PART).select("filter", F.ceil(F.col("n") / PART).cast("int").alias("parts")), "large")
     parts = F.coalesce("parts", F.lit(1))
     entries = entries.join(large, "filter", "left").withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    entries = entries.select("filter", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"), "part", "node", "vector", "filters")
+    ends = [F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right")]
+    entries = entries.select("filter", *ends, "part", "node", "vector", "copies", "filters")
     key = ["filter", "left", "right"]
-    found = entries.repartition(*key).sortWithinPartitions(*key).mapInArrow(_compare(size, least), "node long, links long, first long")
+    found = entries.repartition(*key).sortWithinPartitions(*key).mapInArrow(_compare(least), "node long, links long, first long")
     found = stored(found, "embedding-links")
 
-    links = found.groupBy("node").agg(F.sum("links").alias("n_links"))
-    groups = components(found, "node", "first").withColumnRenamed("component", "label")
-    named = stored(named.select("vec_id", "node").join(links, "node", "left").join(groups, "node", "left"), "linked")
-    lowest = named.where("label is not null").groupBy("label").agg(F.min("vec_id").alias("lowest"))
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    groups = components(found, "node", "first")
+    of_node = placed.select("node", "copies").join(links, "node", "left").join(groups, "node", "left")
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    of_node = stored(of_node.select("node", n_links.alias("n_links"), F.coalesce("component", "node").alias("label")), "nodes")
+    named = stored(named.select("vec_id", "node").join(of_node, "node", "left"), "linked")
+    lowest = named.where("n_links > 0").groupBy("label").agg(F.min("vec_id").alias("lowest"))
     component = F.coalesce("lowest", "vec_id")
     return named.join(stored(lowest, "lowest"), "label", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")

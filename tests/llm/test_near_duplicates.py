@@ -92,3 +92,16 @@ def test_embedding_links_match_brute_force(spark, monkeypatch):
     for i in range(len(v)):
         assert (found[i].n_links, found[i].component_id) == (linked[i].sum() - 1, np.flatnonzero(linked[i]).min())
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 905))
+
+
+def test_pairs_at_the_least_cosine_meet_at_every_table_size():
+    dice = np.random.default_rng(4)
+    a, b = dice.normal(size=(2, 1000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.95 * a + (1 - 0.95**2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+    for n in (1000, 35_000, 349_000, 350_000, 1_000_000, 10_000_000):
+        turns = embedding_join.directions(64, embedding_join.codes_for(n, 64, 0.95))
+        x, y = embedding_join.filters_of(a, turns), embedding_join.filters_of(b, turns)
+        assert x.shape == (1000, embedding_join.TURNS * embedding_join.FILTERS)
+        assert (x[:, :, None] == y[:, None]).any(axis=(1, 2)).mean() >= 0.995
