@@ -58,9 +58,10 @@ def _best(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, np.take_along_axis(scores, at, 1)
 
 
-def filters_of(vectors: np.ndarray, turns: list[tuple[np.ndarray, list[np.ndarray]]]) -> np.ndarray:
-    """The numbers of each vector's filters, as many for every vector."""
-    found, first = [], 0
+def filters_of(vectors: np.ndarray, turns: list[tuple[np.ndarray, list[np.ndarray]]], first: int = 0) -> np.ndarray:
+    """The numbers of each vector's filters from ``first`` on, as many for
+    every vector."""
+    found = []
     for rotation, books in turns:
         turned = (vectors @ rotation).astype(np.float32)
         code, total, start = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1), np.float32), 0
@@ -94,14 +95,33 @@ def codes_for(n: int, size: int, least: float) -> int:
     return codes
 
 
-def _assign(size: int, codes: int):
+def _spaces(sizes: dict[int, int], least: float) -> dict[int, tuple[int, int]]:
+    """Codes and first filter number for each length that two vectors have."""
+    spaces, first = {}, 0
+    for size, n in sizes.items():
+        if n > 1:
+            spaces[size] = codes_for(n, size, least), first
+            first += TURNS * spaces[size][0] ** min(size, 2)
+    return spaces
+
+
+def _assign(spaces: dict[int, tuple[int, int]]):
+    """Filters of vectors that come sorted by length."""
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns = directions(size, codes)
+        held, turns = None, []
         for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                part = batch.slice(i, 1000)
+            sizes = batch["vector"].value_lengths().to_numpy()
+            cuts = [0, *np.flatnonzero(np.diff(sizes)) + 1, len(sizes)]
+            for i, end in [(i, min(i + 1000, b)) for a, b in zip(cuts, cuts[1:]) for i in range(a, b, 1000)]:
+                part, size = batch.slice(i, end - i), int(sizes[i])
                 vectors = part["vector"].flatten().to_numpy().reshape(-1, size)
-                found = filters_of(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), turns)
+                found = np.zeros((len(vectors), 0), np.int64)
+                if size in spaces:
+                    codes, first = spaces[size]
+                    if size != held:
+                        held, turns = size, directions(size, codes)
+                    found = filters_of(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), turns, first)
                 ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
                 filters = pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))
                 yield pa.record_batch([part["node"], part["vector"], part["copies"], filters], ["node", "vector", "copies", "filters"])
@@ -161,19 +181,19 @@ def link_embeddings(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``vectors``.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Vectors link from a cosine
-    of ``least`` on. Vectors that are null, zero or hold null or non-finite
-    parts link with nothing, nor do those shorter than the longest. Rows that
-    repeat id and vector count as one vector.
+    of ``least`` on, if they are of one length. Vectors that are null, zero or
+    hold null or non-finite parts link with nothing. Rows that repeat id and
+    vector count as one vector.
     """
     named = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     named = named.withColumn("node", F.when(_usable(F.col("vector")) & F.col("vec_id").isNotNull(), F.xxhash64("vector")))
     usable = named.where("node is not null")
     copies = usable.select("node", "vec_id").distinct().groupBy("node").agg(F.count("*").alias("copies"))
     distinct = stored(usable.groupBy("node").agg(F.first("vector").alias("vector")).join(copies, "node"), "vectors")
-    size = distinct.agg(F.max(F.size("vector"))).first()[0] or 1
-    distinct = distinct.where(F.size("vector") == size)
+    sizes = {r.size: r.n for r in distinct.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).collect()}
+    distinct = distinct.sortWithinPartitions(F.size("vector"))
     schema = "node long, vector array<double>, copies long, filters array<long>"
-    placed = stored(distinct.mapInArrow(_assign(size, codes_for(distinct.count(), size, least)), schema), "filters")
+    placed = stored(distinct.mapInArrow(_assign(_spaces(sizes, least)), schema), "filters")
 
     entries = placed.withColumn("filter", F.explode("filters"))
     taken = placed.select(F.explode("filters").alias("filter")).groupBy("filter").agg(F.count("*").alias("n"))

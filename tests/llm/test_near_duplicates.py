@@ -105,3 +105,15 @@ def test_pairs_at_the_least_cosine_meet_at_every_table_size():
         x, y = embedding_join.filters_of(a, turns), embedding_join.filters_of(b, turns)
         assert x.shape == (1000, embedding_join.TURNS * embedding_join.FILTERS)
         assert (x[:, :, None] == y[:, None]).any(axis=(1, 2)).mean() >= 0.995
+
+
+def test_embeddings_link_within_their_length(spark):
+    dice = np.random.default_rng(5)
+    rows = []
+    for size, n in ((64, 30), (65, 1), (3, 4), (1, 2)):
+        for x in np.abs(dice.normal(size=(n, size))):
+            rows += [(len(rows) + k, [float(y) for y in x * (k + 1)]) for k in range(2)]
+    found = {r.vec_id: r for r in embedding_join.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    for i, v in rows:
+        alike = [j for j, w in rows if len(v) == len(w) and np.dot(v, w) >= 0.95 * np.linalg.norm(v) * np.linalg.norm(w)]
+        assert found[i].n_links == len(alike) - 1 > 0
