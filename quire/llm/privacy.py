@@ -88,15 +88,26 @@ def _spans(kind: str, text: Column, pattern: Column) -> Column:
     return _with(_cut(text, pattern), place)
 
 
-def _removed(kind: str, text: Column, pattern: Column) -> Column:
-    """``text`` with ``<kind>`` in place of each valid match."""
+def _bracketed(kind: Column) -> Column:
+    return F.concat(F.lit("<"), kind, F.lit(">"))
 
-    def join(cut: Column) -> Column:
-        marks = F.transform(cut["found"], lambda v: F.when(_is_valid(kind, v), F.lit(f"<{kind}>")).otherwise(v))
-        pairs = F.zip_with(cut["between"], marks, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-        return F.array_join(pairs, "")
 
-    return _with(_cut(text, pattern), join)
+def _replaced(text: Column, spans: Column, mark=_bracketed) -> Column:
+    """``text`` with ``mark(kind)`` in place of each span, and of spans that
+    overlap as one, by the kind of the first and longest."""
+    order = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind")))
+
+    def step(done: Column, s: Column) -> Column:
+        end = F.greatest(done["at"], -s["end"])
+        between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
+        pieces = F.concat(done["pieces"], F.array(F.concat(between, mark(s["kind"]))))
+        return F.struct(end.alias("at"), F.when(s["start"] >= done["at"], pieces).otherwise(done["pieces"]).alias("pieces"))
+
+    def join(done: Column) -> Column:
+        return F.concat(F.array_join(done["pieces"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+
+    first = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("pieces"))
+    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(order), first, step, join)).otherwise(text)
 
 
 def base_spans(text: Column) -> Column:
@@ -150,31 +161,33 @@ def _with_terms(docs: DataFrame) -> DataFrame:
     return docs.join(stored(terms.select("doc_id", pattern.alias("terms")), "document-terms"), "doc_id", "left")
 
 
+def _all_spans(text: Column) -> Column:
+    """Spans of the patterns and of the document's ``terms``."""
+    nothing = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string>>)")
+    terms = F.when(F.col("terms").isNotNull(), _spans("term", text, F.col("terms"))).otherwise(nothing)
+    return F.concat(base_spans(text), terms)
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``(doc_id, spans)``: personal data and disclosing terms in each row.
 
     Spans have ``kind``, ``start``, ``end`` and ``value``, by kind and then
     start. A null text is empty. Terms go only with documents that have an id.
     """
-    text = F.coalesce("text", F.lit(""))
-    nothing = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string>>)")
-    terms = F.when(F.col("terms").isNotNull(), _spans("term", text, F.col("terms"))).otherwise(nothing)
-    return _with_terms(docs.select("doc_id", "text")).select("doc_id", F.concat(base_spans(text), terms).alias("spans"))
+    spans = _all_spans(F.coalesce("text", F.lit("")))
+    return _with_terms(docs.select("doc_id", "text")).select("doc_id", spans.alias("spans"))
 
 
 def sanitize(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of ``text`` replaced by its kind in brackets.
 
-    Null texts stay null.
+    All spans are found on the original text, so a term inside an address
+    doesn't hide the address. Null texts stay null.
     """
-    row = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
-    found = _with_terms(row)
-    text = F.when(F.col("terms").isNotNull(), _removed("term", F.col("text"), F.col("terms"))).otherwise(F.col("text"))
-    found = found.withColumn("text", text)
-    for kind, pattern in PATTERNS.items():
-        clean = _removed(kind, F.col("text"), F.lit(pattern))
-        found = found.withColumn("text", F.when(_may_have(kind, F.col("text")), clean).otherwise(F.col("text")))
-    return found.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    found = _with_terms(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text"))
+    text = _with(_all_spans(F.col("text")), lambda spans: _replaced(F.col("text"), spans))
+    clean = F.when(F.col("text").isNotNull(), text).alias("text")
+    return found.select(*[clean if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,17 @@ def test_personal_data_and_disclosing_terms(spark):
     assert clean[2] == "call <phone> now" and clean[4] is None and "zorblax" not in clean[7] and "<email>" in clean[7]
 
 
+def test_terms_inside_an_address_leave_nothing_of_it(spark):
+    dice = random.Random(9)
+    # The name and its address are made up for the test.
+    told = [f"{w}a zorblax {w}b zorblax.k@zorblax.example.com {w}c, 4111 1111 1111 1111 é" for w in "abcdefgh"]
+    other = [" ".join(dice.choices(["here", "plain", "words"], k=9)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(told + other)], DOCUMENTS)
+    clean = {r.doc_id: r.text for r in privacy.sanitize(docs).collect()}
+    assert [clean[i] for i in range(8)] == [f"{w}a <term> {w}b <email> {w}c, <card> é" for w in "abcdefgh"]
+    assert [clean[i] for i in range(8, 48)] == other
+
+
 def test_mix_meets_targets(spark):
     dice = random.Random(7)
     rows = [(i, "w " * dice.choice([0, 1, 5, 40, 40, 300]), None, dice.choice(["a", "a", "a", "b", "c", None]), 0) for i in range(900)]
