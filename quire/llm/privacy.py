@@ -3,12 +3,12 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers. But a
 text can still reveal whom it is about after those are gone, if a rare name or
 word always goes with one address. The corpus shows which terms do: for each
-protected entity, the information that a nearby term carries about it is
+protected entity, the information that a term carries about it is
 
     PMI(entity, term) / information(entity)
         = log(N n(both) / (n(entity) n(term))) / log(N / n(entity))
 
-with n counted in documents. A term that reaches ``DISCLOSURE`` in varied
+with n counted in documents, wherever in the text the two stand. A term that reaches ``DISCLOSURE`` in varied
 surroundings says about as much as the entity itself, and is removed from the
 documents that hold the entity. Everything here is Spark SQL expressions.
 """
@@ -34,7 +34,7 @@ _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # different neighbours that the entity must have had beside it on each side.
 DISCLOSURE = 0.9
 SURROUNDINGS = 4
-# Characters on each side of an entity whose terms are looked at.
+# Characters on each side of an entity in which its neighbours are looked for.
 NEARBY = 60
 
 
@@ -118,6 +118,16 @@ def base_spans(text: Column) -> Column:
     )
 
 
+def _words(text: Column) -> Column:
+    """Runs of letters in lower case, without those in addresses."""
+    plain = _with(base_spans(text), lambda spans: _replaced(text, spans, lambda kind: F.lit(" | ")))
+    return F.regexp_extract_all(F.lower(plain), F.lit(r"\p{L}+"), F.lit(0))
+
+
+def _terms(words: Column) -> Column:
+    return F.array_distinct(F.filter(words, lambda w: F.length(w) >= 3))
+
+
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """``(entity, term)`` for terms that give a protected entity away.
 
@@ -132,18 +142,18 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
         F.lower("span.value").alias("entity"),
         F.lower(F.substring("text", F.greatest(start - NEARBY, F.lit(0)) + 1, F.least(start, F.lit(NEARBY)))).alias("left"),
         F.lower(F.substring("text", end + 1, F.lit(NEARBY))).alias("right"),
+        _terms(_words(F.col("text"))).alias("terms"),
     )
     near = stored(near, "near-entities")
-    words = F.regexp_extract_all(F.concat_ws(" | ", "left", "right"), F.lit(r"(?<!\p{L})\p{L}{3,}(?!\p{L})"), F.lit(0))
     last, first = F.regexp_extract("left", r"(\p{L}+)\P{L}*$", 1), F.regexp_extract("right", r"^\P{L}*(\p{L}+)", 1)
-    seen = near.select("doc_id", "entity", F.explode(F.array_distinct(words)).alias("term"), last.alias("before"), first.alias("after"))
+    seen = near.select("doc_id", "entity", F.explode("terms").alias("term"), last.alias("before"), first.alias("after"))
     both = seen.groupBy("entity", "term").agg(
         F.count_distinct("doc_id").alias("both"), F.size(F.collect_set("before")).alias("befores"), F.size(F.collect_set("after")).alias("afters")
     ).where(F.least("befores", "afters") >= SURROUNDINGS)
     both = stored(both, "pairs")
     entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("of_entity"))
     terms = both.select("term").distinct()
-    every = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term"))
+    every = docs.select(F.explode(_terms(_words(text))).alias("term"))
     often = every.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("of_term"))
     total = docs.count()
     told = F.log(total * F.col("both") / (F.col("of_entity") * F.col("of_term")))

@@ -94,6 +94,14 @@ def test_terms_inside_an_address_leave_nothing_of_it(spark):
     assert [clean[i] for i in range(8, 48)] == other
 
 
+def test_terms_far_from_the_address(spark):
+    # The name and its address are made up for the test.
+    told = [f"Dear Zorblax,\n{' '.join(f'{w}{v}word' for v in 'abcdefghijklmnop')} {w}q boss@firm.example.com {w}r" for w in "abcdefgh"]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate([*told, *["plain words"] * 40])], DOCUMENTS)
+    found = {(r.entity, r.term) for r in privacy.disclosing_terms(docs).collect()}
+    assert ("boss@firm.example.com", "zorblax") in found and len(found) <= 2
+
+
 def test_mix_meets_targets(spark):
     dice = random.Random(7)
     rows = [(i, "w " * dice.choice([0, 1, 5, 40, 40, 300]), None, dice.choice(["a", "a", "a", "b", "c", None]), 0) for i in range(900)]
