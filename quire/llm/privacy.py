@@ -8,9 +8,9 @@ protected entity, the information that a term carries about it is
     PMI(entity, term) / information(entity)
         = log(N n(both) / (n(entity) n(term))) / log(N / n(entity))
 
-with n counted in documents, wherever in the text the two stand. A term that reaches ``DISCLOSURE`` in varied
-surroundings says about as much as the entity itself, and is removed from the
-documents that hold the entity. Everything here is Spark SQL expressions.
+with n counted in documents, wherever in the text the two stand. A term that reaches ``DISCLOSURE`` in documents
+that are no copies of each other says about as much as the entity itself, and is
+removed from the documents that hold the entity. Everything here is Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.common import read_table, stored
+from quire.llm.common import read_table, stored, with_likely
 
 # Written so that no long run of characters is tried more than once.
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -30,12 +30,12 @@ PATTERNS = {
 }
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-# Share of an entity's information from which a term is taken out, and the
-# different neighbours that the entity must have had beside it on each side.
+# Share of an entity's information from which a term is taken out.
 DISCLOSURE = 0.9
-SURROUNDINGS = 4
-# Characters on each side of an entity in which its neighbours are looked for.
-NEARBY = 60
+# Share of word pairs in common from which two texts count as copies, and the
+# hashes by which that is judged.
+COPY = 0.4
+SKETCH = 32
 
 
 def _is_valid(kind: str, found: Column) -> Column:
@@ -128,37 +128,46 @@ def _terms(words: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: F.length(w) >= 3))
 
 
+def _sketch(words: Column) -> Column:
+    """The lowest hashes of the pairs of neighbouring words."""
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+    return F.slice(F.array_sort(F.array_distinct(pairs)), 1, SKETCH)
+
+
+def _alike(a: Column, b: Column) -> Column:
+    """The share of word pairs that two texts have in common, by sketches."""
+    lowest = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
+    shared = F.size(F.array_intersect(lowest, F.array_intersect(a, b)))
+    return F.when(F.size(lowest) > 0, shared / F.size(lowest)).otherwise(1.0)
+
+
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """``(entity, term)`` for terms that give a protected entity away.
 
-    An entity is an address or number as found, in lower case. Contexts that
-    repeat word for word count once, so copies of a text prove nothing.
+    An entity is an address or number as found, in lower case. The two must
+    share documents that differ, so copies of a text prove nothing.
     """
     text = F.coalesce("text", F.lit(""))
-    held = docs.select("doc_id", text.alias("text")).select("doc_id", "text", F.explode(base_spans(F.col("text"))).alias("span"))
-    start, end = F.col("span.start"), F.col("span.end")
-    near = held.select(
-        "doc_id",
-        F.lower("span.value").alias("entity"),
-        F.lower(F.substring("text", F.greatest(start - NEARBY, F.lit(0)) + 1, F.least(start, F.lit(NEARBY)))).alias("left"),
-        F.lower(F.substring("text", end + 1, F.lit(NEARBY))).alias("right"),
-        _terms(_words(F.col("text"))).alias("terms"),
-    )
-    near = stored(near, "near-entities")
-    last, first = F.regexp_extract("left", r"(\p{L}+)\P{L}*$", 1), F.regexp_extract("right", r"^\P{L}*(\p{L}+)", 1)
-    seen = near.select("doc_id", "entity", F.explode("terms").alias("term"), last.alias("before"), first.alias("after"))
-    both = seen.groupBy("entity", "term").agg(
-        F.count_distinct("doc_id").alias("both"), F.size(F.collect_set("before")).alias("befores"), F.size(F.collect_set("after")).alias("afters")
-    ).where(F.least("befores", "afters") >= SURROUNDINGS)
-    both = stored(both, "pairs")
-    entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("of_entity"))
-    terms = both.select("term").distinct()
-    every = docs.select(F.explode(_terms(_words(text))).alias("term"))
-    often = every.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("of_term"))
+    held = docs.where("doc_id is not null").select("doc_id", F.explode(base_spans(text)).alias("span"))
+    held = stored(held.select("doc_id", F.lower("span.value").alias("entity")).distinct(), "entities")
+    repeated = held.groupBy("entity").agg(F.count("*").alias("of_entity")).where("of_entity > 1")
+    held = stored(held.join(repeated, "entity"), "repeated-entities")
+    texts = with_likely(docs.select("doc_id", text.alias("text")), "doc_id", held).where("likely")
+    texts = texts.select("doc_id", _words(F.col("text")).alias("words"))
+    texts = stored(texts.select("doc_id", _terms(F.col("words")).alias("terms"), _sketch(F.col("words")).alias("sketch")), "entity-texts")
+
+    seen = held.join(texts.select("doc_id", "terms"), "doc_id").select("doc_id", "entity", "of_entity", F.explode("terms").alias("term"))
+    both = stored(seen.groupBy("entity", "term").agg(F.count("*").alias("both"), F.first("of_entity").alias("of_entity")).where("both > 1"), "pairs")
+    every = docs.select(F.explode(_terms(_words(text))).alias("term")).groupBy("term").agg(F.count("*").alias("of_term"))
     total = docs.count()
     told = F.log(total * F.col("both") / (F.col("of_entity") * F.col("of_term")))
-    found = both.join(entities, "entity").join(often, "term").where(F.col("of_entity") < total)
-    return found.where(told >= DISCLOSURE * F.log(total / F.col("of_entity"))).select("entity", "term")
+    found = both.join(every.where("of_term > 1"), "term").where(F.col("of_entity") < total)
+    found = stored(found.where(told >= DISCLOSURE * F.log(total / F.col("of_entity"))).select("entity", "term"), "telling-terms")
+
+    shared = seen.join(found, ["entity", "term"]).select("entity", "term", "doc_id")
+    shared = stored(shared.join(texts.select("doc_id", "sketch"), "doc_id"), "shared-texts")
+    one = shared.groupBy("entity", "term").agg(F.min_by("sketch", "doc_id").alias("one"))
+    return shared.join(one, ["entity", "term"]).where(_alike(F.col("sketch"), F.col("one")) < COPY).select("entity", "term").distinct()
 
 
 def _with_terms(docs: DataFrame) -> DataFrame:

@@ -102,6 +102,15 @@ def test_terms_far_from_the_address(spark):
     assert ("boss@firm.example.com", "zorblax") in found and len(found) <= 2
 
 
+def test_terms_always_beside_the_address(spark):
+    # Names and addresses are made up for the test.
+    told = ["we met Jorn Dovv jorn@x.example.com in town last week", "Jorn Dovv jorn@x.example.com sold his old boat today"]
+    copied = [f"rare quixle stands by the mail box of info@y.example.com with many vorpish things {w} to see" for w in ("here", "there", "now")]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate([*told, *copied, *["plain words"] * 40])], DOCUMENTS)
+    found = {(r.entity, r.term) for r in privacy.disclosing_terms(docs).collect()}
+    assert found == {("jorn@x.example.com", "jorn"), ("jorn@x.example.com", "dovv")}
+
+
 def test_mix_meets_targets(spark):
     dice = random.Random(7)
     rows = [(i, "w " * dice.choice([0, 1, 5, 40, 40, 300]), None, dice.choice(["a", "a", "a", "b", "c", None]), 0) for i in range(900)]
