@@ -1,7 +1,7 @@
 """Document quality, by two classifiers that teach each other.
 
 One classifier sees the words, the other only what is known about a page:
-its source, language, length and layout. In each round, both score documents
+its source, language, length and layout. In each round, both score all documents
 without a label, and each hands the ones it is surest about to the other as
 further training rows. The scores of both are then calibrated on labelled rows
 that neither was trained on, and combined.
@@ -16,10 +16,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.common import read_table, stored
+from quire.llm.common import read_table, stored, with_likely
 from quire.llm.text_models import fit_logistic, scored, telling_words, with_presence, words_of
 
-# Labelled and unlabelled documents that the models are fitted with, at most.
+# Labelled documents that the models are fitted with, at most.
 TRAINING_ROWS = 10_000
 ROUNDS = 2
 # Share of the unlabelled documents that a classifier hands over per round.
@@ -45,7 +45,7 @@ _FACTS = ["log_length", "line_length", "spaces", "letters", "capitals", "digits"
 
 def _page_model() -> Pipeline:
     hashed = FeatureHasher(inputCols=_FACTS, outputCol="facts", numFeatures=256)
-    return Pipeline(stages=[hashed, RandomForestClassifier(featuresCol="facts", labelCol="label", numTrees=20, maxDepth=6, seed=1)])
+    return Pipeline(stages=[hashed, RandomForestClassifier(featuresCol="facts", labelCol="label", weightCol="weight", numTrees=20, maxDepth=6, seed=1)])
 
 
 def _page_scores(rows: DataFrame, model) -> DataFrame:
@@ -58,12 +58,24 @@ def _logit(p: str) -> Column:
     return F.log(inside / (1 - inside))
 
 
-def _surest(pool: DataFrame, score: str, share_good: float) -> DataFrame:
-    """The best and worst rows of ``pool`` by ``score``, as good and bad ones,
-    in the proportion that labelled rows have."""
+def _surest(pool: DataFrame, score: str, share_good: float, n_labelled: int) -> DataFrame:
+    """The best and worst documents of ``pool`` by ``score``, as good and bad
+    ones, in the proportion that labelled rows have. Together they weigh no
+    more than the labelled rows."""
     low, high = pool.approxQuantile(score, [SUREST * (1 - share_good), 1 - SUREST * share_good], 0.001) or (0.0, 1.0)
     label = F.when(F.col(score) >= high, 1.0).when(F.col(score) <= low, 0.0)
-    return pool.withColumn("label", label).where("label is not null")
+    found = stored(pool.select("doc_id", label.alias("label")).where("label is not null"), "surest")
+    return found.withColumn("weight", F.lit(min(1.0, n_labelled / max(1, found.count()))))
+
+
+def _described(docs: DataFrame) -> DataFrame:
+    return docs.withColumns(page_facts("text")).withColumn("words", words_of("text")).drop("text")
+
+
+def _chosen(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that ``labels`` name, ready for training."""
+    likely = with_likely(docs, "doc_id", labels).where("likely").drop("likely")
+    return stored(_described(likely.join(labels, "doc_id")), "training")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -78,34 +90,34 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
     order = [F.xxhash64("doc_id", F.lit("quality")), F.col("doc_id")]
     some = stored(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(*order).limit(TRAINING_ROWS), "labels")
-    others = docs.select("doc_id").distinct().join(known, "doc_id", "left_anti").orderBy(*order).limit(TRAINING_ROWS)
-    chosen = some.unionByName(others.withColumn("label", F.lit(None).cast("double")))
-    rows = docs.join(F.broadcast(stored(chosen, "chosen")), "doc_id")  # at most twice TRAINING_ROWS
-    rows = stored(rows.withColumns(page_facts("text")).withColumn("words", words_of("text")).drop("text"), "training")
+    rows = _chosen(docs, some.withColumn("weight", F.lit(1.0)))
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    training, held, pool = rows.where(~held_out & F.col("label").isNotNull()), rows.where(held_out & F.col("label").isNotNull()), rows.where("label is null")
-    kinds = [x.agg(F.min("label"), F.max("label"), F.avg("label")).first() for x in (training, held)]
+    training, held = rows.where(~held_out), rows.where(held_out)
+    kinds = [x.agg(F.min("label"), F.max("label"), F.avg("label"), F.count("*")).first() for x in (training, held)]
     if any(k[0] == k[1] for k in kinds):
         return docs.select("doc_id", F.lit(1.0).alias("p_good"), F.lit(True).alias("good"))
 
     for_text = for_page = training
     for round_ in range(ROUNDS + 1):
         vocabulary = telling_words(for_text, "words", ["label"])
-        text_model = fit_logistic(with_presence(for_text, "words", vocabulary, "present"), "present", "label")
+        text_model = fit_logistic(with_presence(for_text, "words", vocabulary, "present"), "present", "label", weight="weight")
         page_model = _page_model().fit(for_page)
-        if round_ == ROUNDS or pool.isEmpty():
+        if round_ == ROUNDS:
+            break
+        by_text = scored(with_presence(_described(docs), "words", vocabulary, "present"), text_model, "present", "by_text").drop("present", "words")
+        both = _page_scores(by_text, page_model).groupBy("doc_id").agg(F.avg("by_text").alias("by_text"), F.avg("by_page").alias("by_page"))
+        pool = stored(both.join(known, "doc_id", "left_anti"), "pool")
+        if pool.isEmpty():
             break
-        by_text = scored(with_presence(pool, "words", vocabulary, "present"), text_model, "present", "by_text").drop("present")
-        both = stored(_page_scores(by_text, page_model), "pool")
-        for_page = training.unionByName(_surest(both, "by_text", kinds[0][2]).select(*training.columns))
-        for_text = training.unionByName(_surest(both, "by_page", kinds[0][2]).select(*training.columns))
+        for_page = training.unionByName(_chosen(docs, _surest(pool, "by_text", *kinds[0][2:])))
+        for_text = training.unionByName(_chosen(docs, _surest(pool, "by_page", *kinds[0][2:])))
 
     def views(rows: DataFrame) -> DataFrame:
         found = scored(with_presence(rows, "words", vocabulary, "present"), text_model, "present", "by_text").drop("present", "words")
         return _page_scores(found, page_model).withColumn("views", array_to_vector(F.array(_logit("by_text"), _logit("by_page"))))
 
     combined = LogisticRegression(featuresCol="views", labelCol="label", regParam=1e-3).fit(views(held))
-    found = views(docs.withColumns(page_facts("text")).withColumn("words", words_of("text")).drop("text"))
+    found = views(_described(docs))
     found = scored(found.select("doc_id", "views"), combined, "views", "p_good")
     return found.select("doc_id", "p_good", (F.col("p_good") >= 0.5).alias("good"))
 

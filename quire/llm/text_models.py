@@ -46,12 +46,11 @@ def with_presence(rows: DataFrame, words: str, vocabulary: list[str], out: str)
     return model.setBinary(True).transform(rows)
 
 
-def fit_logistic(rows: DataFrame, features: str, label: str, penalty: float = 1e-2) -> LogisticRegressionModel:
+def fit_logistic(rows: DataFrame, features: str, label: str, penalty: float = 1e-2, weight: str | None = None) -> LogisticRegressionModel:
     """Logistic regression with an L1 penalty, which drops words that only
     came along, such as the other words of a text that was copied often."""
-    return LogisticRegression(
-        featuresCol=features, labelCol=label, regParam=penalty, elasticNetParam=1.0, maxIter=30, tol=1e-4
-    ).fit(rows)
+    model = LogisticRegression(featuresCol=features, labelCol=label, regParam=penalty, elasticNetParam=1.0, maxIter=30, tol=1e-4)
+    return (model.setWeightCol(weight) if weight else model).fit(rows)
 
 
 def scored(rows: DataFrame, model: LogisticRegressionModel, features: str, out: str) -> DataFrame:

@@ -46,6 +46,15 @@ def test_quality_held_out(labelled):
     assert sum(r.good == (r.doc_id % 5 != 0) for r in found) >= 0.9 * len(found)
 
 
+def test_every_unlabelled_document_can_teach(labelled, monkeypatch):
+    docs, labels = labelled
+    pools, surest = [], quality._surest
+    monkeypatch.setattr(quality, "TRAINING_ROWS", 100)
+    monkeypatch.setattr(quality, "_surest", lambda pool, *rest: pools.append(pool.where("doc_id is not null").count()) or surest(pool, *rest))
+    assert quality.score_quality(docs, labels).count() == docs.count()
+    assert pools == [152] * 2 * quality.ROUNDS
+
+
 def test_url_rules_and_reputation(spark):
     urls = [
         "http://WWW.Example.org/es/1?x", "https://example.org/en/12", "x://a.com/de/#a", "http://b.com/fr/", "http://c.net", "no scheme", None,
