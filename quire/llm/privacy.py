@@ -25,7 +25,8 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 PATTERNS = {
     "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    # A number with fewer digits is no card, wherever in it one begins to read.
+    "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -65,25 +66,56 @@ def _with(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _spans(kind: str, text: Column, pattern: Column) -> Column:
-    """Valid matches as (kind, start, end, value), in characters from 0."""
-    nothing = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string>>)")
+SPAN = "struct<kind:string,start:int,end:int,value:string>"
+# Items gathered into one array before it joins the others.
+GROUP = 200
+
+
+def _none(element: str) -> Column:
+    return F.expr(f"cast(array() as array<{element}>)")
+
+
+def _gathered(items: Column, step, element: str, text: Column) -> Column:
+    """``at`` and ``all`` after ``step(at, item, cut)`` for each item in turn.
+
+    A step gives where to go on from (``at``) and an array ``new`` of results.
+    Adding to an array copies it, so results are gathered in short arrays.
+    ``cut(start, length)`` takes characters out of ``text``, from ``at`` or
+    later; it counts them from where the short array begins.
+    """
 
-    def add(cut: Column):
-        def step(done: Column, i: Column) -> Column:
-            start = done["at"] + F.length(cut["between"][i])
-            value = cut["found"][i]
-            end = start + F.length(value)
-            span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"))
-            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def add_group(done: Column, group: Column) -> Column:
+        def fill(rest: Column) -> Column:
+            def cut(start: Column, length: Column) -> Column:
+                return F.substring(rest, start - done["at"] + 1, length)
 
-        return step
+            def add(inner: Column, item: Column) -> Column:
+                new = step(inner["at"], item, cut)
+                return _with(new, lambda x: F.struct(x["at"].alias("at"), F.concat(inner["all"], x["new"]).alias("all")))
+
+            first = F.struct(done["at"].alias("at"), _none(element).alias("all"))
+            return F.aggregate(F.slice(items, group * GROUP + 1, F.lit(GROUP)), first, add)
+
+        found = _with(F.substring(text, done["at"] + 1, F.lit(1 << 30)), fill)
+        return _with(found, lambda x: F.struct(x["at"].alias("at"), F.concat(done["all"], F.array(x["all"])).alias("all")))
+
+    groups = F.when(F.size(items) > 0, F.sequence(F.lit(0), F.floor((F.size(items) - 1) / GROUP).cast("int")))
+    first = F.struct(F.lit(0).alias("at"), _none(f"array<{element}>").alias("all"))
+    return F.aggregate(groups, first, add_group, lambda done: F.struct(done["at"].alias("at"), F.flatten(done["all"]).alias("all")))
+
+
+def _spans(kind: str, text: Column, pattern: Column) -> Column:
+    """Valid matches as (kind, start, end, value), in characters from 0."""
 
     def place(cut: Column) -> Column:
-        first = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
+        def step(at: Column, i: Column, _) -> Column:
+            start = at + F.length(cut["between"][i])
+            end = start + F.length(cut["found"][i])
+            span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), cut["found"][i].alias("value"))
+            return F.struct(end.alias("at"), F.when(_is_valid(kind, cut["found"][i]), F.array(span)).otherwise(_none(SPAN)).alias("new"))
+
         places = F.when(F.size(cut["found"]) > 0, F.sequence(F.lit(0), F.size(cut["found"]) - 1))
-        found = F.aggregate(places, first, add(cut), lambda done: done["spans"])
-        return F.coalesce(F.filter(found, lambda s: _is_valid(kind, s["value"])), nothing)
+        return F.coalesce(_gathered(places, step, SPAN, F.lit(""))["all"], _none(SPAN))
 
     return _with(_cut(text, pattern), place)
 
@@ -97,17 +129,16 @@ def _replaced(text: Column, spans: Column, mark=_bracketed) -> Column:
     overlap as one, by the kind of the first and longest."""
     order = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind")))
 
-    def step(done: Column, s: Column) -> Column:
-        end = F.greatest(done["at"], -s["end"])
-        between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        pieces = F.concat(done["pieces"], F.array(F.concat(between, mark(s["kind"]))))
-        return F.struct(end.alias("at"), F.when(s["start"] >= done["at"], pieces).otherwise(done["pieces"]).alias("pieces"))
+    def step(at: Column, s: Column, cut) -> Column:
+        piece = F.concat(cut(at, s["start"] - at), mark(s["kind"]))
+        new = F.when(s["start"] >= at, F.array(piece)).otherwise(_none("string"))
+        return F.struct(F.greatest(at, -s["end"]).alias("at"), new.alias("new"))
 
-    def join(done: Column) -> Column:
-        return F.concat(F.array_join(done["pieces"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+    def replace(order: Column) -> Column:
+        join = lambda done: F.concat(F.array_join(done["all"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+        return _with(_gathered(order, step, "string", text), join)
 
-    first = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("pieces"))
-    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(order), first, step, join)).otherwise(text)
+    return F.when(F.size(spans) > 0, _with(F.array_sort(order), replace)).otherwise(text)
 
 
 def base_spans(text: Column) -> Column:
