@@ -46,15 +46,24 @@ def with_presence(rows: DataFrame, words: str, vocabulary: list[str], out: str)
     return model.setBinary(True).transform(rows)
 
 
-def fit_logistic(rows: DataFrame, features: str, label: str, penalty: float = 1e-2, weight: str | None = None) -> LogisticRegressionModel:
+def fit_logistic(rows: DataFrame, features: str, label: str, penalty: float = 1e-2, weight: str | None = None) -> LogisticRegressionModel | float:
     """Logistic regression with an L1 penalty, which drops words that only
-    came along, such as the other words of a text that was copied often."""
+    came along, such as the other words of a text that was copied often.
+
+    Rows that all have one label give no model but that label as the
+    probability of every row; without rows it is 0.
+    """
+    share = rows.agg(F.avg(label)).first()[0] or 0.0
+    if not 0 < share < 1:
+        return float(share)
     model = LogisticRegression(featuresCol=features, labelCol=label, regParam=penalty, elasticNetParam=1.0, maxIter=30, tol=1e-4)
     return (model.setWeightCol(weight) if weight else model).fit(rows)
 
 
-def scored(rows: DataFrame, model: LogisticRegressionModel, features: str, out: str) -> DataFrame:
+def scored(rows: DataFrame, model: LogisticRegressionModel | float, features: str, out: str) -> DataFrame:
     """``rows`` with the probability of class 1 in ``out``."""
+    if isinstance(model, float):
+        return rows.withColumn(out, F.lit(model))
     raw = f"{out}_vector"
     model = model.copy().setFeaturesCol(features).setProbabilityCol(raw).setRawPredictionCol("").setPredictionCol("")
     return model.transform(rows).withColumn(out, vector_to_array(raw)[1]).drop(raw)

@@ -35,21 +35,29 @@ class ToxicityChain:
         self.models: list[LogisticRegressionModel] = []
         self.cuts: list[float] = []
 
-    def _inputs(self, rows: DataFrame, step: int) -> DataFrame:
+    def _inputs(self, rows: DataFrame, step: int, present: str = "present") -> DataFrame:
         earlier = [f"p_{c}" for c in self.categories[:step]]
-        return VectorAssembler(inputCols=["present", *earlier], outputCol="inputs").transform(rows)
+        return VectorAssembler(inputCols=[present, *earlier], outputCol="inputs").transform(rows)
 
     def fit(self, rows: DataFrame) -> "ToxicityChain":
-        """``rows`` has ``words``, a ``fold`` and a 0/1 column per category."""
+        """``rows`` has ``words``, a ``fold`` and a 0/1 column per category.
+
+        Words are chosen for each fold apart, from the other folds' rows, so
+        that held-out predictions owe nothing to the rows they are made for.
+        """
         self.vocabulary = telling_words(rows, "words", self.categories)
-        rows = with_presence(rows, "words", self.vocabulary, "present").drop("words")
+        present = with_presence(rows, "words", self.vocabulary, "present")
+        for fold in range(FOLDS):
+            others = telling_words(rows.where(F.col("fold") != fold), "words", self.categories)
+            present = with_presence(present, "words", others, f"present_{fold}")
+        rows = stored(present.drop("words"), "chain-inputs")
         for step, category in enumerate(self.categories):
-            rows = stored(self._inputs(rows, step), "chain-inputs")
             held_out = []
             for fold in range(FOLDS):
-                model = fit_logistic(rows.where(F.col("fold") != fold), "inputs", category)
-                held_out.append(scored(rows.where(F.col("fold") == fold), model, "inputs", f"p_{category}"))
-            self.models.append(fit_logistic(rows, "inputs", category))
+                inputs = self._inputs(rows, step, f"present_{fold}")
+                model = fit_logistic(inputs.where(F.col("fold") != fold), "inputs", category)
+                held_out.append(scored(inputs.where(F.col("fold") == fold), model, "inputs", f"p_{category}"))
+            self.models.append(fit_logistic(self._inputs(rows, step), "inputs", category))
             rows = stored(reduce(DataFrame.unionByName, held_out).drop("inputs"), "chain-outputs")
             self.cuts.append(best_cut(rows, f"p_{category}", category))
         return self
@@ -103,12 +111,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (0 or 1). The first
     category is poor quality, the second toxic. Null and empty texts have no
-    words and get the probability of such. Without any labels of both kinds
-    no document is called toxic.
+    words and get the probability of such. Columns of ``docs`` with the names
+    of the new ones are replaced. If the labelled documents are all toxic or all
+    not, or if there are none, no document is called toxic.
     """
+    docs = docs.drop("toxic", "p_toxic", "p_poor")
     labels = labels.select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
     row = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    kinds = labels.agg(F.min("toxic"), F.max("toxic")).first()
+    kinds = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").agg(F.min("toxic"), F.max("toxic")).first()
     if kinds[0] == kinds[1]:
         return row.select("row.*", F.lit(False).alias("toxic"), F.lit(0.0).alias("p_toxic"), F.lit(0.0).alias("p_poor"))
     chain = fit_chain(docs, labels, ["poor", "toxic"])

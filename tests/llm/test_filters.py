@@ -3,6 +3,8 @@ Texts, addresses and numbers are made up for the tests."""
 
 import hashlib
 import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,3 +155,55 @@ def test_fingerprints_follow_the_next_document(spark):
         assert (r.near_edited == 1) if edited == text else True
     assert found[7].near_edited > 0.3 > found[7].near_next
     assert fingerprints.compare_fingerprints(docs.limit(0)).collect() == []
+
+
+def test_personal_data_matches_patterns_on_random_texts(spark):
+    # Addresses and numbers are made up for the test.
+    ip, card = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+"
+    email, phone = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"\+[0-9][\x20().0-9-]+[0-9]"
+
+    def luhn(digits):
+        twice = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d // 10 + d % 10 for d in twice) % 10 == 0
+
+    def expected(text):
+        for kind, pattern in [("email", email), ("ip", ip), ("card", card), ("phone", phone)]:
+            for m in re.finditer(pattern, text):
+                digits = re.sub("[^0-9]", "", m[0])
+                good = {
+                    "email": True, "ip": all(int(x) < 256 for x in m[0].split(".")) if kind == "ip" else True,
+                    "card": 13 <= len(digits) <= 19 and luhn(digits), "phone": 9 <= len(digits) <= 15,
+                }
+                if good[kind]:
+                    yield kind, m.start(), m.end()
+
+    dice = random.Random(14)
+    parts = ["1", "23", "4111 1111 1111 1111", "4111-1111", "256", "10.0.0.1", ".", " ", "-", "+", "(", ")", "@", "a.b", "x", "é", "c-d.org", "%", "+1 555 010 9999", "0" * 13]
+    texts = ["".join(dice.choices(parts, k=dice.randint(1, 25))) for _ in range(3000)] + ["10.0.0.1 " * 1000]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in rows.select("doc_id", privacy.base_spans(F.col("text")).alias("spans")).collect()}
+    assert {k for spans in found.values() for k, *_ in spans} == {"email", "ip", "card", "phone"}
+    for i, text in enumerate(texts):
+        assert found[i] == list(expected(text)), text
+
+
+def test_a_text_full_of_numbers_takes_seconds(spark):
+    docs = spark.createDataFrame([(1, "12, " * 250_000)], "doc_id long, text string")
+    start = time.monotonic()
+    assert docs.select(F.size(privacy.base_spans(F.col("text")))).first()[0] == 0
+    assert time.monotonic() - start < 30
+
+
+@pytest.mark.parametrize("kept", ["none", "others", "one", "two", "all_toxic"])
+def test_toxicity_with_few_labels(labelled, kept):
+    docs, labels = labelled
+    rows = {
+        "none": (docs.limit(0), labels), "others": (docs, labels.withColumn("doc_id", F.col("doc_id") + 5000)),
+        "one": (docs, labels.where("doc_id = 6")), "two": (docs, labels.where("doc_id in (5, 6)")), "all_toxic": (docs, labels.where("toxic = 1")),
+    }
+    docs, labels = rows[kept]
+    found = toxicity.score_toxicity(docs.withColumn("toxic", F.lit("old")), labels)
+    assert found.columns == [*docs.columns, "toxic", "p_toxic", "p_poor"]
+    assert found.count() == docs.count() and found.where("toxic is null").isEmpty()
+    if kept in ("none", "others", "one", "all_toxic"):
+        assert found.where("toxic").isEmpty()
