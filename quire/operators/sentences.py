@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
-from quire.operators.sequence import DEFAULT_BLOCK_LINES, running_aggregate
+from quire.operators.sequence import DEFAULT_BLOCK_LINES
 
 ORDER = ("line_no", "line_id")
 
@@ -36,6 +36,11 @@ def _block(block_lines: int) -> Column:
     return F.floor(F.col("line_no") / F.lit(block_lines))
 
 
+def _visible(piece: Column) -> Column:
+    """Whether a piece has a character that trimming leaves."""
+    return piece.rlike(r"[^\x00-\x20]")
+
+
 def spanning_segments(
     lines: DataFrame,
     split: Callable[[Column], Column],
@@ -52,6 +57,8 @@ def spanning_segments(
     cannot change a unit's text (for example blank ones). Result: ``by, line_no,
     line_id, k, path, text, pieces`` with one row per unit, keyed by its first
     piece; ``pieces`` is the number of kept pieces joined into the unit.
+    ``first_line_id`` and ``last_line_id`` are the lines of its first and last
+    visible character (one above U+0020), null if it has none.
 
     Lines are hash-partitioned by (file, block of line numbers) and one
     window gives each line its count of earlier split points in the block
@@ -85,7 +92,9 @@ def spanning_segments(
     # as the edge pieces (the test on the block offset is always true), so
     # every branch below shares one shuffle of the text.
     inner = pieces.where(~edge & keep & (F.col("_off") >= 0)).select(
-        *by, "line_no", "line_id", "k", "path", F.col("piece").alias("text"), F.lit(1).alias("pieces")
+        *by, "line_no", "line_id", "k", "path", F.col("piece").alias("text"), F.lit(1).alias("pieces"),
+        F.when(_visible(F.col("piece")), F.col("line_id")).alias("first_line_id"),
+        F.when(_visible(F.col("piece")), F.col("line_id")).alias("last_line_id"),
     )
     # The path of a unit is that of its first kept piece; it is aggregated
     # apart from the pieces so that a query that does not use it can drop it
@@ -107,6 +116,7 @@ def spanning_segments(
 
     def rows(df: DataFrame) -> DataFrame:
         first = F.col("parts")[0]
+        lines = F.transform(F.filter("parts", lambda p: _visible(p["piece"])), lambda p: p["line_id"])
         return df.where(F.size("parts") > 0).select(
             *by,
             first["line_no"].alias("line_no"),
@@ -115,6 +125,8 @@ def spanning_segments(
             "path",
             F.array_join(F.transform("parts", lambda p: p["piece"]), "").alias("text"),
             F.size("parts").alias("pieces"),
+            F.get(lines, F.lit(0)).alias("first_line_id"),
+            F.get(lines, F.size(lines) - 1).alias("last_line_id"),
         )
 
     done = rows(groups.where(complete))
@@ -143,7 +155,8 @@ def file_sentences(
     lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES, by: Sequence[str] = ("file_id",)
 ) -> DataFrame:
     """Every sentence of every file: ``file_id, line_no, line_id, k, path,
-    sentence, length`` (length in UTF-16 code units), repeats kept.
+    first_line_id, last_line_id, sentence, length`` (length in UTF-16 code
+    units), repeats kept.
 
     Blank pieces are dropped before rejoining: a unit's first piece always
     ends with the LF of its line, so blank pieces between two non-blank ones
@@ -151,21 +164,25 @@ def file_sentences(
     """
     segs = spanning_segments(lines, T.sentence_pieces, keep_piece=_not_blank, block_lines=block_lines, by=by)
     out = segs.select(
-        *by, "line_no", "line_id", "k", "path", T.normalize_white("text").alias("sentence")
+        *by, "line_no", "line_id", "k", "path", "first_line_id", "last_line_id", T.normalize_white("text").alias("sentence")
     ).where(F.col("sentence") != "")
     return out.withColumn("length", T.utf16_length("sentence"))
 
 
 def number_sentences(sentences: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Add ``seq``, the 1-based order of each sentence within its file."""
-    return running_aggregate(
-        sentences,
-        by=["file_id"],
-        order=["line_no", "line_id", "k"],
-        block=_block(block_lines),
-        values={"seq": ("sum", F.lit(1))},
-        include_current=True,
-    ).withColumn("seq", F.col("seq").cast("long"))
+    """Add ``seq``, the 1-based order of each sentence within its file.
+
+    A sentence's number is its place in its block of lines plus the sentences of
+    earlier blocks. Those are counted from the same cut and shuffled text, which
+    Spark reuses, so no sentence is written before it has its number.
+    """
+    rows = sentences.withColumn("_blk", _block(block_lines))
+    blocks = rows.groupBy("file_id", "_blk").agg(F.count(F.lit(1)).alias("_held"))
+    earlier = Window.partitionBy("file_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_id", "_blk", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("file_id", "_blk").orderBy(*ORDER, "k"))
+    numbered = rows.withColumn("_place", place).join(blocks, ["file_id", "_blk"])
+    return numbered.select(*sentences.columns, (F.col("_before") + F.col("_place")).cast("long").alias("seq"))
 
 
 def file_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
-from quire.operators.markers import marker_counts as per_line_markers, marker_totals
+from quire.operators.markers import marker_counts as per_line_markers, marker_totals, tags, unpaired_tags
 from quire.operators.ranking import top_n
 from quire.operators.sentences import speeches
 from quire.plans.words import CORPUS_WORDS_SQL
@@ -29,17 +29,14 @@ def tag_inventory(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB
     Tags are taken leftmost first within each line-break piece; the name is
     the run of ASCII letters after ``<`` or ``</``, empty when there is none.
     """
-    tags = corpus_lines(spark, data_dir, glob, ["text"]).select(
-        F.explode(F.regexp_extract_all("text", F.lit("(" + T.TAG + ")"), F.lit(1))).alias("tag")
-    )
-    return (
-        tags.select(
-            F.regexp_extract("tag", r"^</?([A-Za-z]*)", 1).alias("name"),
-            F.col("tag").startswith("</").alias("closing"),
-        )
-        .groupBy("name", "closing")
-        .agg(F.count(F.lit(1)).cast("long").alias("occurrences"))
-    )
+    found = tags(corpus_lines(spark, data_dir, glob, ["text"]))
+    return found.groupBy("name", "closing").agg(F.count(F.lit(1)).cast("long").alias("occurrences"))
+
+
+def tag_pairing_check(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
+    """Every tag without a partner in its file, with its line:
+    ``file_id, line_id, line_no, position, name, closing``."""
+    return unpaired_tags(corpus_lines(spark, data_dir, glob, ["file_id", "line_id", "line_no", "text"]))
 
 
 def marker_balance_check(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
@@ -93,6 +90,17 @@ tags AS (SELECT unnest(regexp_extract_all(text, '<[^>\\r\\n\\x{{85}}\\x{{2028}}\
 SELECT regexp_extract(tag, '^</?([A-Za-z]*)', 1) AS name, starts_with(tag, '</') AS closing, count(*)::BIGINT AS occurrences
 FROM tags GROUP BY 1, 2"""
 
+TAG_PAIRING_CHECK_SQL = f"""WITH {CORPUS_WORDS_SQL},
+found AS (SELECT file_id, line_id, line_no, regexp_extract_all(text, '<[^>\\r\\n\\x{{85}}\\x{{2028}}\\x{{2029}}]*>') AS ts FROM corpus),
+tags AS (SELECT file_id, line_id, line_no, unnest(ts) AS tag, unnest(generate_series(1, len(ts)))::INTEGER AS position FROM found),
+named AS (SELECT * EXCLUDE tag, regexp_extract(tag, '^</?([A-Za-z]*)', 1) AS name, starts_with(tag, '</') AS closing FROM tags),
+d AS (SELECT *, sum(CASE WHEN closing THEN -1 ELSE 1 END) OVER w AS depth FROM named
+      WINDOW w AS (PARTITION BY file_id, name ORDER BY line_no, line_id, position ROWS UNBOUNDED PRECEDING)),
+m AS (SELECT *, min(depth) OVER (PARTITION BY file_id, name ORDER BY line_no, line_id, position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS low,
+        min(depth) OVER (PARTITION BY file_id, name ORDER BY line_no, line_id, position ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later FROM d)
+SELECT file_id, line_id, line_no, position, name, closing FROM m
+WHERE CASE WHEN closing THEN depth < least(0, coalesce(low, 0)) ELSE coalesce(later >= depth, true) END"""
+
 MARKER_BALANCE_CHECK_SQL = f"""WITH {CORPUS_WORDS_SQL},
 f AS (SELECT file_id, min(path) AS path, sum({_count_sql('<SPEECH')})::BIGINT AS opens,
         sum({_count_sql('</SPEECH')})::BIGINT AS closes FROM corpus GROUP BY file_id)

@@ -14,7 +14,6 @@ from quire.functions import text as T
 from quire.operators.ranking import by_length, top_n
 from quire.operators.sentences import file_sentences, number_sentences
 from quire.plans.words import CORPUS_WORDS_SQL, UTF16_LENGTH_SQL
-from quire.session import checkpoint_root
 from quire.sources.tables import corpus_lines
 
 
@@ -25,14 +24,17 @@ def corpus_sentence_rows(spark: SparkSession, data_dir: str, glob: str = T.DEFAU
 
 def corpus_sentences(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
     """``file_id, seq, sentence, length`` for every sentence of the corpus."""
-    # The sentence table is written once under the checkpoint folder: the
-    # numbering reads it twice (rows and block totals), and recomputing the
-    # sentences for each read would split the text twice.
-    checkpoint_root(spark)
-    numbered = number_sentences(corpus_sentence_rows(spark, data_dir, glob).checkpoint())
+    numbered = number_sentences(corpus_sentence_rows(spark, data_dir, glob))
     return numbered.select("file_id", "seq", "sentence", "length")
 
 
+def sentence_spans(spark: SparkSession, data_dir: str, glob: str = T.DEFAULT_GLOB) -> DataFrame:
+    """Every sentence with the lines that hold its first and last character:
+    ``file_id, seq, sentence, first_line_id, last_line_id``."""
+    numbered = number_sentences(corpus_sentence_rows(spark, data_dir, glob))
+    return numbered.select("file_id", "seq", "sentence", "first_line_id", "last_line_id")
+
+
 def longest_sentences(spark: SparkSession, data_dir: str, n: int = 5, glob: str = T.DEFAULT_GLOB) -> DataFrame:
     """The N longest sentences, repeats allowed: ``rank, sentence, length``."""
     ranked = top_n(corpus_sentence_rows(spark, data_dir, glob).select("sentence", "length"), n, by_length("sentence"))

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("script_lines", "corpus_files", "plays", "line_stream", "job_requests")
+TABLES = ("script_lines", "corpus_files", "plays", "line_stream", "job_requests", "play_scripts")
 
 
 def data_root() -> str:

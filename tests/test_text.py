@@ -89,6 +89,24 @@ def test_sentences_across_lines_and_blocks(spark, block):
     ]
 
 
+@pytest.mark.parametrize("block", [1, 2, 1 << 16])
+def test_sentence_spans_leave_out_what_is_around(spark, block):
+    texts = ["<A>", " One", None, "", "<b>\x01", "two", " \x02", ". Three! Four", "<c>?!", "five", "\x03.\t", "six"]
+    got = number_sentences(file_sentences(lines_df(spark, texts), block_lines=block), block_lines=block).orderBy("seq")
+    rows = [(r["sentence"], r["first_line_id"] % 100, r["last_line_id"] % 100) for r in got.collect()]
+    assert rows == [("One", 2, 2), ("two", 6, 6), ("Three!", 8, 8), ("Four", 8, 8), ("?", 9, 9), ("!", 9, 9), ("five", 10, 10), ("six", 12, 12)]
+
+
+def test_a_span_covers_all_lines_of_a_sentence(spark):
+    # Every line holds one word of a sentence, with its own number in it.
+    texts = [f"w{i}" + (". " if i % 7 == 0 else "") for i in range(1, 50)]
+    got = number_sentences(file_sentences(lines_df(spark, texts), block_lines=5), block_lines=5).collect()
+    assert len(got) == 7
+    for r in got:
+        words = r["sentence"].split()
+        assert [r["first_line_id"] % 100, r["last_line_id"] % 100] == [int(words[0][1:]), int(words[-1][1:])]
+
+
 def test_sentences_skip_null_lines_and_gaps(spark):
     texts = ["open", None, "still open", "done.", "next"]
     rows = [(1, [1, 5, 9, 100000, 200001][i], i, "p", t) for i, t in enumerate(texts)]
