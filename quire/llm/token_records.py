@@ -34,6 +34,8 @@ from quire.session import work_dir
 
 # Bytes of text whose ids go to one file; a file is read as a whole.
 TEXT_PER_FILE = 32 << 20
+# Bytes of records that are handed on together.
+BATCH = 1 << 20
 
 _FRAME = "<QI"
 _HEAD = "<BBq"
@@ -77,10 +79,14 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> No
         encoder = TextEncoder(shared.value)
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id) < 1 << 16 else 4
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             texts = (text.as_py() for text in batch.column(1))
             for key, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
                 rows.append(frame(key, np.append(np.frombuffer(ids, "<u4"), end_id), width))
+                size += len(rows[-1])
+                if size >= BATCH:
+                    yield pa.record_batch([pa.array(rows, pa.binary())], ["record"])
+                    rows, size = [], 0
             yield pa.record_batch([pa.array(rows, pa.binary())], ["record"])
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -103,15 +109,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch.column(0), batch.column(1)):
                 data = memoryview(content.as_buffer())
-                at, before, rows = 0, 0, []
+                at, before, rows, first = 0, 0, [], 0
                 while at < len(data):
                     key, ids, end = unframe(data, at)
                     ids = ids.astype("<u4").tobytes()
                     rows.append((name.as_py(), at, end - at, key, before, len(ids) // 4, zlib.crc32(ids), ids))
                     at, before = end, before + len(ids) // 4
-                    if len(rows) == 5000 or at >= len(data):
+                    if at - first >= BATCH or at >= len(data):
                         yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-                        rows = []
+                        rows, first = [], at
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     schema = "file string, offset long, size long, doc_id long, before long, n_tokens long, ids_crc32 long, ids binary"

@@ -14,8 +14,10 @@ _PIECE = re.compile(r"\s*\S+|\s+")
 _UNSURE = re.compile("[\x1c-\x1f]")
 
 # Pieces remembered per task, and the longest that is worth it.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 LONGEST = 100
+# New pieces encoded in one call; its full results take about 1 KB each.
+CALL = 4096
 # Characters of text whose new words are encoded in one call.
 TOGETHER = 1 << 20
 
@@ -36,9 +38,10 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        for i in range(0, len(texts), CALL):
+            for found in self.tokenizer.encode_batch_fast(texts[i : i + CALL], add_special_tokens=False):
+                yield array("I", found.ids).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; none for null and empty."""
@@ -60,7 +63,8 @@ class TextEncoder:
         found = [b"".join(map(known.__getitem__, p)) for p in pieces]
         if len(known) > REMEMBERED:
             known.clear()
-        for p in new:
-            if len(p) > LONGEST:
-                known.pop(p, None)
+        else:
+            for p in new:
+                if len(p) > LONGEST:
+                    del known[p]
         return found
