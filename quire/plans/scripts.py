@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.tasks import centrality
 from quire.operators.turns import speaker_turns as turns_of
+from quire.session import stored
 from quire.sources.tables import read_table
 
 
@@ -32,6 +34,28 @@ def dialogue_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchanges(speaker_turns(spark, data_dir))
 
 
+def central(turns: DataFrame, stay: float = 0.85) -> DataFrame:
+    """How central each character is to a play's conversation:
+    ``play_id, speaker, replies_received, score``.
+
+    Attention walks from character to character. From one who answers others it
+    goes to those, as often as they are answered; from one who answers nobody,
+    and otherwise with probability ``1 - stay``, to any character of the play.
+    A score is the share of time it spends there, so being answered by central
+    characters counts for more. A task gets one row per pair of characters of a
+    play, however long the play is.
+    """
+    turns = stored(turns, "turns")
+    cast = turns.select("play_id", "speaker", F.lit(None).cast("string").alias("replied_to"), F.lit(0).cast("long").alias("replies")).distinct()
+    pairs = cast.unionByName(exchanges(turns).drop("words"))
+    return pairs.groupBy("play_id").applyInPandas(centrality(stay, 1e-4), "play_id long, speaker string, replies_received long, score double")
+
+
+def central_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The characters of all plays by how central they are."""
+    return central(speaker_turns(spark, data_dir))
+
+
 # The same rules over a whole play at once.
 SPEAKER_TURNS_CTE = r"""
 marked AS (

@@ -76,5 +76,7 @@ def test_genre_classifier_saves_model_and_accuracy(spark, data_root, scratch):
     genres = {r["genre"] for r in spark.read.parquet(os.path.join(d, "plays.parquet")).collect()}
     assert got and {r["predicted_genre"] for r in got} <= genres - {None}
     report = spark.read.json(scratch + "/held_out_accuracy").first()
-    assert report["held_out_plays"] > 0 and 0.0 <= report["accuracy"] <= 1.0
+    assert report["held_out_plays"] > 0
+    # A handful of plays says little about a model.
+    assert report["held_out_plays"] < 20 or report["accuracy"] >= 0.8
     assert os.path.isdir(scratch + "/model")
