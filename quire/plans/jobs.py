@@ -17,9 +17,10 @@ from quire.functions import text as T
 from quire.functions.tasks import log_rows
 from quire.plans import file_jobs, markers, requests, sentences, summary, words
 from quire.plans.words import CORPUS_WORDS_SQL
-from quire.session import checkpoint_root, work_dir
-from quire.sinks import reports
+from quire.session import checkpoint_root, stored, work_dir
+from quire.sinks import current, reports
 from quire.sinks.tables import update_word_counts, write_table
+from quire.sources.tables import read_table
 
 log = logging.getLogger("quire.jobs")
 
@@ -148,6 +149,27 @@ def publish_requests(spark: SparkSession, data_dir: str, root: str, run_id: int
     )
 
 
+def publish_current_reports(spark: SparkSession, data_dir: str, root: str) -> int:
+    """Run the ``ok`` requests that have no published report below ``root`` yet and
+    publish theirs together; returns the version that readers then see."""
+    asked = read_table(spark, data_dir, "job_requests")
+    resolved = requests.resolve_requests(asked).where(F.col("status") == "ok")
+    new = stored(current.unpublished(resolved.join(asked.select("request_id", "requested_at"), "request_id"), root), "requests")
+    return current.publish_reports(new, requests.run_requests(spark, data_dir, new), root)
+
+
+def current_reports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish every requested run's report and return the current one of each
+    output folder: ``out_dir, rank, request_id, item, value``.
+
+    Without ``root`` the output folders lie in a fresh folder under the
+    checkpoint root.
+    """
+    root = root or work_dir(spark, "current-reports")
+    publish_current_reports(spark, data_dir, root)
+    return current.current_reports(spark, root)
+
+
 # DuckDB SQL for the final state of the incremental store: every listed
 # file's corpus words, and the latest UTC day of a file using each word.
 INCREMENTAL_WORD_COUNTS_SQL = "WITH " + CORPUS_WORDS_SQL + """,

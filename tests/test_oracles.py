@@ -10,7 +10,7 @@ import os
 import pytest
 
 from compare import diff, duck, duck_bag, spark_bag
-from quire.plans import files, jobs, learn, markers, phrases, plays, scripts, sentences, steps, stream_audit, summary, words
+from quire.plans import files, jobs, learn, markers, phrases, plays, scripts, sentences, spelling, steps, stream_audit, summary, words
 
 CASES = {
     "word_counts": (words.word_counts, words.WORD_COUNTS_SQL),
@@ -31,6 +31,7 @@ CASES = {
     "marker_balance_check": (markers.marker_balance_check, markers.MARKER_BALANCE_CHECK_SQL),
     "tag_pairing_check": (markers.tag_pairing_check, markers.TAG_PAIRING_CHECK_SQL),
     "word_collocations": (phrases.word_collocations, phrases.WORD_COLLOCATIONS_SQL),
+    "spelling_variants": (spelling.spelling_variants, spelling.SPELLING_VARIANTS_SQL),
     "speaker_turns": (scripts.speaker_turns, scripts.SPEAKER_TURNS_SQL),
     "dialogue_exchanges": (scripts.dialogue_exchanges, scripts.DIALOGUE_EXCHANGES_SQL),
     "speech_word_counts": (markers.speech_word_counts, markers.SPEECH_WORD_COUNTS_SQL),
@@ -80,7 +81,7 @@ CASES = {
 # sf0.01 gets the four jobs and the cross-line operators.
 LARGER = ["most_common_words", "longest_words", "longest_sentences", "structure_counters",
           "corpus_sentences", "speech_word_counts", "scan_records", "word_counts_by_play", "tag_pairing_check",
-          "word_collocations", "speaker_turns"]
+          "word_collocations", "speaker_turns", "spelling_variants"]
 PARAMS = [("odd", name) for name in CASES] + [("sf0.01", name) for name in LARGER]
 
 
