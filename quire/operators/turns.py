@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from quire.functions import text as T
 from quire.operators.sequence import DEFAULT_BLOCK_LINES
 
-_OPENING = r"\A[\x00-\x20]*<SPEAKER ([^>]*)"
-_CLOSING = r"\A[\x00-\x20]*</SPEAKER"
+OPENING = r"\A[\x00-\x20]*<SPEAKER ([^>]*)"
+CLOSING = r"\A[\x00-\x20]*</SPEAKER"
 
 
 def speaker_turns(scripts: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
@@ -30,8 +30,8 @@ def speaker_turns(scripts: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) ->
     scene, else null. A row without text neither begins nor ends a turn.
     """
     text, order = F.col("text"), ["line_no", "entry_id"]
-    opens, closes = F.coalesce(text.rlike(_OPENING), F.lit(False)), F.coalesce(text.rlike(_CLOSING), F.lit(False))
-    speaker = T.trim_edges(F.regexp_extract(text, _OPENING, 1))
+    opens, closes = F.coalesce(text.rlike(OPENING), F.lit(False)), F.coalesce(text.rlike(CLOSING), F.lit(False))
+    speaker = T.trim_edges(F.regexp_extract(text, OPENING, 1))
     words = F.coalesce(F.regexp_count(F.lower(T.strip_tags(text)), F.lit(r"\p{L}+")), F.lit(0)).cast("long")
     rows = scripts.select(
         "play_id", *order, F.floor(F.col("line_no") / block_lines).alias("block"), opens.cast("long").alias("opens"),

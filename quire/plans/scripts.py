@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.tasks import centrality
+from quire.operators.dialogue_files import character_lines, write_character_files
 from quire.operators.turns import speaker_turns as turns_of
-from quire.session import stored
+from quire.session import stored, work_dir
 from quire.sources.tables import read_table
 
 
@@ -57,6 +58,18 @@ def central_characters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The same rules over a whole play at once.
+def split_scripts_by_character(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write one dialogue file per character below ``root``, for the jobs that read
+    such files, and return their lines: ``play_id, speaker, line_no, text``.
+
+    Without ``root`` the files go to a fresh folder under the checkpoint root.
+    """
+    scripts = read_table(spark, data_dir, "play_scripts", ["play_id", "line_no", "entry_id", "text"])
+    lines = stored(character_lines(scripts), "character-lines")
+    write_character_files(lines, root or work_dir(spark, "character-files"))
+    return lines
+
+
 SPEAKER_TURNS_CTE = r"""
 marked AS (
   SELECT play_id, line_no, entry_id, text,
@@ -87,3 +100,34 @@ SPEAKER_TURNS_SQL = f"WITH {SPEAKER_TURNS_CTE} SELECT * FROM turns"
 DIALOGUE_EXCHANGES_SQL = f"""WITH {SPEAKER_TURNS_CTE}
 SELECT play_id, speaker, previous_speaker AS replied_to, count(*)::BIGINT AS replies, sum(words)::BIGINT AS words
 FROM turns WHERE previous_speaker <> speaker GROUP BY ALL"""
+
+SPLIT_SCRIPTS_SQL = r"""WITH marked AS (
+  SELECT play_id, line_no, entry_id, text, coalesce(regexp_matches(text, '^[\x00-\x20]*<SPEAKER '), false) AS opens,
+    coalesce(regexp_matches(text, '^[\x00-\x20]*</SPEAKER'), false) AS closes,
+    coalesce(len(string_split(text, '<ACT')) - 1, 0) AS acts, coalesce(len(string_split(text, '<SCENE')) - 1, 0) AS scenes
+  FROM play_scripts
+),
+numbered AS (
+  SELECT *, sum((opens OR closes)::INTEGER) OVER w AS span, sum(acts) OVER w AS act, sum(scenes) OVER w AS scene FROM marked
+  WINDOW w AS (PARTITION BY play_id ORDER BY line_no, entry_id ROWS UNBOUNDED PRECEDING)
+),
+turns AS (
+  SELECT play_id, span, act, scene,
+    regexp_replace(regexp_extract(text, '^[\x00-\x20]*<SPEAKER ([^>]*)', 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS speaker
+  FROM numbered WHERE opens
+),
+own AS (
+  SELECT *, row_number() OVER w AS n, coalesce(lag(act) OVER w, 0) AS act_before, coalesce(lag(scene) OVER w, 0) AS scene_before
+  FROM turns WINDOW w AS (PARTITION BY play_id, speaker ORDER BY span)
+),
+lines AS (
+  SELECT play_id, speaker, span, 0 AS part, 0 AS line_no, 0 AS entry_id,
+    CASE WHEN act <> act_before THEN '<ACT ' || act || '>' ELSE '' END
+    || CASE WHEN scene <> scene_before THEN '<SCENE ' || scene || '>' ELSE '' END || '<SPEECH ' || n || '>' AS text FROM own
+  UNION ALL SELECT play_id, speaker, span, 2, 0, 0, '</SPEECH ' || n || '>' FROM own
+  UNION ALL SELECT play_id, speaker, span, 1, line_no, entry_id,
+    CASE WHEN opens THEN CASE WHEN contains(text, '>') THEN substr(text, instr(text, '>') + 1) END ELSE r.text END
+  FROM numbered r JOIN own USING (play_id, span)
+  WHERE r.text IS NOT NULL AND (NOT opens OR (contains(text, '>') AND regexp_matches(substr(text, instr(text, '>') + 1), '[^\x00-\x20]')))
+)
+SELECT play_id, speaker, row_number() OVER (PARTITION BY play_id, speaker ORDER BY span, part, line_no, entry_id) AS line_no, text FROM lines"""

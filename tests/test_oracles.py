@@ -32,6 +32,7 @@ CASES = {
     "tag_pairing_check": (markers.tag_pairing_check, markers.TAG_PAIRING_CHECK_SQL),
     "word_collocations": (phrases.word_collocations, phrases.WORD_COLLOCATIONS_SQL),
     "spelling_variants": (spelling.spelling_variants, spelling.SPELLING_VARIANTS_SQL),
+    "split_scripts_by_character": (scripts.split_scripts_by_character, scripts.SPLIT_SCRIPTS_SQL),
     "speaker_turns": (scripts.speaker_turns, scripts.SPEAKER_TURNS_SQL),
     "dialogue_exchanges": (scripts.dialogue_exchanges, scripts.DIALOGUE_EXCHANGES_SQL),
     "speech_word_counts": (markers.speech_word_counts, markers.SPEECH_WORD_COUNTS_SQL),
@@ -81,7 +82,8 @@ CASES = {
 # sf0.01 gets the four jobs and the cross-line operators.
 LARGER = ["most_common_words", "longest_words", "longest_sentences", "structure_counters",
           "corpus_sentences", "speech_word_counts", "scan_records", "word_counts_by_play", "tag_pairing_check",
-          "word_collocations", "speaker_turns", "spelling_variants"]
+          "word_collocations", "speaker_turns", "spelling_variants",
+          "split_scripts_by_character"]
 PARAMS = [("odd", name) for name in CASES] + [("sf0.01", name) for name in LARGER]
 
 
