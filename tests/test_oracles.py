@@ -10,7 +10,7 @@ import os
 import pytest
 
 from compare import diff, duck, duck_bag, spark_bag
-from quire.plans import files, jobs, learn, markers, phrases, plays, scripts, sentences, spelling, steps, stream_audit, summary, words
+from quire.plans import catalog, files, jobs, learn, markers, phrases, plays, scripts, sentences, spelling, steps, stream_audit, summary, words
 
 CASES = {
     "word_counts": (words.word_counts, words.WORD_COUNTS_SQL),
@@ -33,6 +33,7 @@ CASES = {
     "word_collocations": (phrases.word_collocations, phrases.WORD_COLLOCATIONS_SQL),
     "spelling_variants": (spelling.spelling_variants, spelling.SPELLING_VARIANTS_SQL),
     "split_scripts_by_character": (scripts.split_scripts_by_character, scripts.SPLIT_SCRIPTS_SQL),
+    "publish_corpus_catalog": (catalog.publish_corpus_catalog, catalog.PUBLISH_CORPUS_CATALOG_SQL),
     "speaker_turns": (scripts.speaker_turns, scripts.SPEAKER_TURNS_SQL),
     "dialogue_exchanges": (scripts.dialogue_exchanges, scripts.DIALOGUE_EXCHANGES_SQL),
     "speech_word_counts": (markers.speech_word_counts, markers.SPEECH_WORD_COUNTS_SQL),
@@ -83,7 +84,7 @@ CASES = {
 LARGER = ["most_common_words", "longest_words", "longest_sentences", "structure_counters",
           "corpus_sentences", "speech_word_counts", "scan_records", "word_counts_by_play", "tag_pairing_check",
           "word_collocations", "speaker_turns", "spelling_variants",
-          "split_scripts_by_character"]
+          "split_scripts_by_character", "publish_corpus_catalog"]
 PARAMS = [("odd", name) for name in CASES] + [("sf0.01", name) for name in LARGER]
 
 
