@@ -1,10 +1,11 @@
 """Near-duplicate embeddings, found through shared directions.
 
-A filter is a random direction that takes the vectors closest to it in rank:
-each vector is in its ``FILTERS`` best directions of each of several turns of
-the space, so none is left without. Directions are product codes: after a
+A filter is a random direction with a cap around it, and takes all vectors in
+its cap. The cap is as wide as puts a vector in ``FILTERS`` caps on average, in
+each of several turns of the space. A vector is in its ``FEWEST`` closest filters
+in any case, so none is left without. Directions are product codes: after a
 random rotation, each half of the dimensions has a small codebook, and every
-combination of codes is a direction. So a vector finds its best ones among
+combination of codes is a direction. So a vector finds its filters among
 millions without trying each. Vectors that share a filter are compared exactly.
 
 How likely two vectors share a filter depends on their angle and on how many
@@ -29,9 +30,11 @@ from pyspark.sql import functions as F
 from quire.llm.common import read_table, sorted_groups, stored
 from quire.llm.graph import components
 
-# Rotations, filters of a vector in each, and vectors in a filter on average.
+# Rotations, filters of a vector in each on average and at least, and vectors in
+# a filter on average.
 TURNS = 6
-FILTERS = 4
+FILTERS = 2
+FEWEST = 2
 VECTORS_PER_FILTER = 32
 # Share of pairs at the least cosine that may miss each other, and the random
 # pairs that it is measured on.
@@ -41,39 +44,86 @@ PAIRS = 2000
 PART = 2000
 
 
-def directions(size: int, codes: int) -> list[tuple[np.ndarray, list[np.ndarray]]]:
-    """A rotation and the codebooks of its blocks, for each turn."""
+def directions(size: int, codes: int) -> list[tuple[np.ndarray, list[np.ndarray], float]]:
+    """A rotation, the codebooks of its blocks and the least score of a vector
+    inside a cap, for each turn."""
     random = np.random.default_rng(20)
+    sample = random.normal(size=(PAIRS, size))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     turns = []
     for _ in range(TURNS):
         rotation = np.linalg.qr(random.normal(size=(size, size)))[0]
         books = [random.normal(size=(codes, len(part))) for part in np.array_split(np.arange(size), min(size, 2))]
-        turns.append((rotation, [(b / np.linalg.norm(b, axis=1, keepdims=True)).astype(np.float32) for b in books]))
+        books = [(b / np.linalg.norm(b, axis=1, keepdims=True)).astype(np.float32) for b in books]
+        scores = [_closest(_scores(part, rotation, books), FILTERS)[1].min(axis=1) for part in np.array_split(sample, 4)]
+        turns.append((rotation, books, float(np.median(np.concatenate(scores)))))
     return turns
 
 
-def _best(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The columns of each row's ``FILTERS`` highest scores, and the scores."""
-    at = np.argpartition(-scores, min(FILTERS, scores.shape[1]) - 1, axis=1)[:, :FILTERS]
+def _scores(vectors: np.ndarray, rotation: np.ndarray, books: list[np.ndarray]) -> list[np.ndarray]:
+    """Each vector's score with each code, by block. A direction's score is the
+    sum of its codes' scores."""
+    blocks = np.split((vectors @ rotation).astype(np.float32), np.cumsum([b.shape[1] for b in books])[:-1], axis=1)
+    return [block @ book.T for block, book in zip(blocks, books)]
+
+
+def _best(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of each row's ``n`` highest scores, and the scores."""
+    at = np.argpartition(-scores, min(n, scores.shape[1]) - 1, axis=1)[:, :n]
     return at, np.take_along_axis(scores, at, 1)
 
 
-def filters_of(vectors: np.ndarray, turns: list[tuple[np.ndarray, list[np.ndarray]]], first: int = 0) -> np.ndarray:
-    """The numbers of each vector's filters from ``first`` on, as many for
-    every vector."""
-    found = []
-    for rotation, books in turns:
-        turned = (vectors @ rotation).astype(np.float32)
-        code, total, start = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1), np.float32), 0
-        for book in books:
-            own, score = _best(turned[:, start : start + book.shape[1]] @ book.T)
-            sums = (total[:, :, None] + score[:, None]).reshape(len(vectors), -1)
-            codes = (code[:, :, None] * len(book) + own[:, None]).reshape(len(vectors), -1)
-            at, total = _best(sums)
-            code, start = np.take_along_axis(codes, at, 1), start + book.shape[1]
-        found.append(code + first)
+def _closest(scores: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` directions with each vector's highest scores, and the scores."""
+    code, total = _best(scores[0], n)
+    for block in scores[1:]:
+        own, score = _best(block, n)
+        sums = (total[:, :, None] + score[:, None]).reshape(len(block), -1)
+        codes = (code[:, :, None] * block.shape[1] + own[:, None]).reshape(len(block), -1)
+        at, total = _best(sums, n)
+        code = np.take_along_axis(codes, at, 1)
+    return code, total
+
+
+def _within(scores: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Every vector and direction with a score of ``least`` or more.
+
+    A code can only be part of such a direction if the best code of the other
+    block would do, so few codes are combined.
+    """
+    if len(scores) == 1:
+        return np.nonzero(scores[0] >= least)
+    left, right = scores
+    row, code = np.nonzero(left >= least - right.max(axis=1, keepdims=True))
+    useful = int((right >= least - left.max(axis=1, keepdims=True)).sum(axis=1).max())
+    if not useful:
+        return row[:0], code[:0]
+    other, score = _best(right, useful)
+    hit, at = np.nonzero(left[row, code][:, None] + score[row] >= least)
+    return row[hit], code[hit] * right.shape[1] + other[row[hit], at]
+
+
+def filters_of(vectors: np.ndarray, turns: list[tuple[np.ndarray, list[np.ndarray], float]], first: int = 0) -> np.ndarray:
+    """The numbers of each vector's filters from ``first`` on, in order. Rows with
+    fewer than others end in -1."""
+    rows, codes = [], []
+    for rotation, books, least in turns:
+        scores = _scores(vectors, rotation, books)
+        closest = _closest(scores, FEWEST)[0]
+        row, code = _within(scores, least)
+        rows += [np.repeat(np.arange(len(vectors)), closest.shape[1]), row]
+        codes += [closest.ravel() + first, code + first]
         first += math.prod(len(b) for b in books)
-    return np.concatenate(found, axis=1)
+    row, code = np.divmod(np.unique(np.concatenate(rows) * first + np.concatenate(codes)), first)
+    held = np.bincount(row, minlength=len(vectors))
+    found = np.full((len(vectors), held.max(initial=0)), -1, np.int64)
+    found[row, np.arange(len(row)) - np.repeat(np.cumsum(held) - held, held)] = code
+    return found
+
+
+def share_filter(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the rows of two results of :func:`filters_of` have one in common."""
+    return ((a[:, :, None] == b[:, None]) & (a >= 0)[:, :, None]).any(axis=(1, 2))
 
 
 def codes_for(n: int, size: int, least: float) -> int:
@@ -88,8 +138,7 @@ def codes_for(n: int, size: int, least: float) -> int:
     codes = math.ceil(max(1, n * FILTERS / VECTORS_PER_FILTER) ** (1 / min(size, 2)))
     while codes > 1:
         turns = directions(size, codes)
-        met = (filters_of(a, turns)[:, :, None] == filters_of(b, turns)[:, None]).any(axis=(1, 2))
-        if met.mean() >= 1 - MISSED:
+        if share_filter(filters_of(a, turns), filters_of(b, turns)).mean() >= 1 - MISSED:
             break
         codes = codes * 2 // 3
     return codes
@@ -122,8 +171,8 @@ def _assign(spaces: dict[int, tuple[int, int]]):
                     if size != held:
                         held, turns = size, directions(size, codes)
                     found = filters_of(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), turns, first)
-                ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
-                filters = pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))
+                ends = np.cumsum([0, *(found >= 0).sum(axis=1)], dtype=np.int32)
+                filters = pa.ListArray.from_arrays(pa.array(ends), pa.array(found[found >= 0]))
                 yield pa.record_batch([part["node"], part["vector"], part["copies"], filters], ["node", "vector", "copies", "filters"])
 
     return assign

@@ -55,7 +55,7 @@ def _sized(docs: DataFrame) -> DataFrame:
 
     ``mix_source`` is the source behind a letter, so that null has a name.
     """
-    order = F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.lit("mix"))
+    order = F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), F.lit("mix"))
     return docs.withColumns(
         {
             "mix_source": F.coalesce(F.concat(F.lit("s"), F.col("source").cast("string")), F.lit("~")),

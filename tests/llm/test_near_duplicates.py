@@ -103,8 +103,27 @@ def test_pairs_at_the_least_cosine_meet_at_every_table_size():
     for n in (1000, 35_000, 349_000, 350_000, 1_000_000, 10_000_000):
         turns = embedding_join.directions(64, embedding_join.codes_for(n, 64, 0.95))
         x, y = embedding_join.filters_of(a, turns), embedding_join.filters_of(b, turns)
-        assert x.shape == (1000, embedding_join.TURNS * embedding_join.FILTERS)
-        assert (x[:, :, None] == y[:, None]).any(axis=(1, 2)).mean() >= 0.995
+        assert ((x >= 0).sum(axis=1) >= embedding_join.FEWEST).all()
+        assert embedding_join.share_filter(x, y).mean() >= 0.995
+
+
+def test_vectors_are_in_every_cap_that_holds_them():
+    dice = np.random.default_rng(6)
+    for size, codes in ((16, 12), (5, 3), (1, 4)):
+        v = dice.normal(size=(200, size))
+        v /= np.linalg.norm(v, axis=1, keepdims=True)
+        turns = embedding_join.directions(size, codes)
+        found, first = embedding_join.filters_of(v, turns), 0
+        for rotation, books, least in turns:
+            pairs = [(i, j) for i in range(codes) for j in range(codes)] if size > 1 else [(i,) for i in range(codes)]
+            every = np.array([np.concatenate([b[c] for b, c in zip(books, pair)]) for pair in pairs])
+            score = v @ rotation @ every.T
+            for i in range(len(v)):
+                own = set(found[i][(found[i] >= first) & (found[i] < first + len(pairs))] - first)
+                assert set(np.flatnonzero(score[i] >= least + 1e-5)) <= own
+                assert own <= set(np.flatnonzero(score[i] >= least - 1e-5)) | set(np.argsort(-score[i])[: embedding_join.FEWEST])
+                assert len(own) >= min(embedding_join.FEWEST, len(pairs))
+            first += len(pairs)
 
 
 def test_embeddings_link_within_their_length(spark):
