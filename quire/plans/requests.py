@@ -17,13 +17,13 @@ from quire.functions import text as T
 from quire.functions.tasks import parse_n_series
 from quire.functions.glob import glob_regex_column
 from quire.operators.markers import COLUMNS, marker_sums
-from quire.operators.ranking import by_count, by_length, top_n_per_group
+from quire.operators.ranking import MANY, by_count, by_length, top_n_per_group
 from quire.operators.sentences import file_sentences
-from quire.operators.words import explode_words
+from quire.operators.words import explode_words, word_counts
 from quire.plans.markers import structure_counters
 from quire.plans.sentences import longest_sentences
 from quire.plans.words import longest_words, most_common_words
-from quire.session import checkpoint_root
+from quire.session import checkpoint_root, stored
 from quire.sources.tables import read_table, script_lines
 
 # The job names a request may use, exactly as written.
@@ -66,46 +66,60 @@ def resolve_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_requests(read_table(spark, data_dir, "job_requests"))
 
 
-def _matches(lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """``job_name, search_pattern, path`` for the files that each job and glob
-    asks for. Every distinct path is tried against every distinct glob."""
+def _file_groups(lines: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``path, group`` and ``group, job_name, search_pattern``: files that the same
+    jobs and globs ask for form one group.
+
+    Every distinct path is tried against every distinct glob.
+    """
     globs = requests.select("search_pattern").distinct()
     globs = globs.withColumn("regex", glob_regex_column(F.col("search_pattern")))
     found = lines.select("path").distinct().join(globs, F.regexp_like("path", F.col("regex"))).drop("regex")
-    return found.join(requests.select("job_name", "search_pattern").distinct(), "search_pattern")
+    found = found.join(requests.select("job_name", "search_pattern").distinct(), "search_pattern")
+    asked = F.sort_array(F.collect_set(F.struct("job_name", "search_pattern"))).alias("asked")
+    files = stored(found.groupBy("path").agg(asked), "requested-files")
+    groups = stored(files.select("asked").distinct().withColumn("group", F.monotonically_increasing_id()), "file-groups")
+    return stored(files.join(groups, "asked").select("path", "group"), "grouped-files"), groups.select("group", F.inline("asked"))
 
 
 def run_requests(spark: SparkSession, data_dir: str, resolved: DataFrame) -> DataFrame:
     """Results of every ``ok`` request: ``request_id, rank, item, value``.
 
-    Words, sentences and markers are worked out once per file, however many
-    globs select it. Each glob's result is put together from those of its
-    files and ranked up to the largest N asked for; then every request keeps
-    its own first N rows.
+    Words, sentences and markers are worked out once per group of files that the
+    same requests ask for, however many globs select it. Each glob's result is put
+    together from those of its groups and ranked up to the largest N asked for;
+    then every request keeps its own first N rows.
     """
     checkpoint_root(spark)
     ok = resolved.where(F.col("status") == "ok").select("request_id", "job_name", "n", "search_pattern")
     limits = {r["job_name"]: r["n"] for r in ok.groupBy("job_name").agg(F.max("n").alias("n")).collect()}
     lines = script_lines(spark, data_dir)
-    matches = _matches(lines, ok).checkpoint()
-
-    def files_of(*jobs: str) -> DataFrame:
-        return matches.where(F.col("job_name").isin(*jobs)).select("search_pattern", "path").distinct()
+    files, asked = _file_groups(lines, ok)
 
     def lines_of(*jobs: str) -> DataFrame:
-        return lines.join(files_of(*jobs).select("path").distinct(), "path", "left_semi")
+        groups = asked.where(F.col("job_name").isin(*jobs)).select("group").distinct()
+        return lines.join(files.join(F.broadcast(groups), "group"), "path")
+
+    def per_glob(job: str, rows: DataFrame) -> DataFrame:
+        return rows.join(asked.where(F.col("job_name") == job).select("group", "search_pattern"), "group").drop("group")
+
+    def first_of_groups(job: str, rows: DataFrame, order: list) -> DataFrame:
+        # No other rows can be among the first N of a glob.
+        n = limits.get(job, 0)
+        return rows if n >= MANY else top_n_per_group(rows, ["group"], n, order).drop("rank")
 
     def ranked(job: str, rows: DataFrame, item: str, value: str, order: list) -> DataFrame:
-        top = top_n_per_group(rows, ["search_pattern"], limits.get(job, 0), order, spread=True)
+        n = limits.get(job, 0)
+        top = top_n_per_group(rows, ["search_pattern"], n, order, spread=n >= MANY)
         return top.select(F.lit(job).alias("job_name"), "search_pattern", "rank", F.col(item).alias("item"), F.col(value).alias("value"))
 
     common, longest, sentence, counters = JOBS
-    counts = explode_words(lines_of(common, longest), keep=["path"]).groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.checkpoint()
-    by_word = counts.join(files_of(common), "path").groupBy("search_pattern", "word").agg(F.sum("n").alias("occurrences"))
-    words = counts.join(files_of(longest), "path").select("search_pattern", "word").distinct()
-    sentences = file_sentences(lines_of(sentence)).select("path", "sentence", "length").join(files_of(sentence), "path")
-    sums = marker_sums(lines_of(counters), by=["path"]).join(files_of(counters), "path").groupBy("search_pattern").agg(
+    counts = stored(word_counts(explode_words(lines_of(common, longest), keep=["group"]), by=["group"]), "group-words")
+    by_word = per_glob(common, counts).groupBy("search_pattern", "word").agg(F.sum("occurrences").alias("occurrences"))
+    words = first_of_groups(longest, counts.select("group", "word", T.utf16_length("word").alias("length")), by_length("word"))
+    sentences = file_sentences(lines_of(sentence).drop("group")).select("path", "sentence", "length").join(files, "path").drop("path")
+    sentences = first_of_groups(sentence, sentences, by_length("sentence"))
+    sums = per_glob(counters, marker_sums(lines_of(counters), by=["group"])).groupBy("search_pattern").agg(
         *[F.sum(name).alias(name) for name, _ in COLUMNS]
     )
     totals = F.array(*[
@@ -114,8 +128,8 @@ def run_requests(spark: SparkSession, data_dir: str, resolved: DataFrame) -> Dat
     ])
     found = (
         ranked(common, by_word, "word", "occurrences", by_count())
-        .unionByName(ranked(longest, words.withColumn("length", T.utf16_length("word")), "word", "length", by_length("word")))
-        .unionByName(ranked(sentence, sentences, "sentence", "length", by_length("sentence")))
+        .unionByName(ranked(longest, per_glob(longest, words).distinct(), "word", "length", by_length("word")))
+        .unionByName(ranked(sentence, per_glob(sentence, sentences), "sentence", "length", by_length("sentence")))
         .unionByName(sums.select(F.lit(counters).alias("job_name"), "search_pattern", F.inline(totals)))
     )
     own = ok.join(found, ["job_name", "search_pattern"]).where((F.col("job_name") == counters) | (F.col("rank") <= F.col("n")))

@@ -64,3 +64,19 @@ def test_report_lines(spark, data_root):
     top = words.most_common_words(spark, d).orderBy("rank").collect()
     assert [jobs["MostCommonWordsJob"][i + 2] for i in range(len(top))] == [f"{r['word']}|{r['occurrences']}" for r in top]
     assert [jobs["CalculateExtraCounters"][i].split(":")[0] for i in (1, 2, 3)] == ["ACTS", "SCENES", "SPEECHES"]
+
+
+def test_short_reports_sort_no_whole_corpus(spark, scratch, monkeypatch):
+    lines = [("a/x_characters/P", "low lower. Low!"), ("a/x_characters/P", "longest."), ("b/x_characters/Q", "low <ACT 1>tide.")]
+    rows = [(i, i // 2, path, i, text) for i, (path, text) in enumerate(lines)]
+    spark.createDataFrame(rows, "line_id long, file_id long, path string, line_no long, text string").write.parquet(f"{scratch}/script_lines.parquet")
+    asked = [(i, job, "ok", 1, glob) for i, (job, glob) in enumerate((j, g) for j in requests.JOBS for g in ("a/**", "**/*_characters/*"))]
+    resolved = spark.createDataFrame(asked, "request_id long, job_name string, status string, n int, search_pattern string")
+
+    def sort_all(*args):
+        raise AssertionError("all rows were sorted for one")
+
+    monkeypatch.setattr("quire.operators.ranking.ranked_by_sort", sort_all)
+    got = {(r["request_id"], r["rank"]): (r["item"], r["value"]) for r in requests.run_requests(spark, scratch, resolved).collect()}
+    assert (got[0, 1], got[1, 1], got[2, 1], got[3, 1]) == (("low", 2), ("low", 3), ("longest", 7), ("longest", 7))
+    assert got[4, 1] == got[5, 1] and (got[6, 1], got[7, 1]) == (("ACTS", 0), ("ACTS", 1)) and len(got) == 12
