@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
+from quire.functions.tasks import file_writer
 from quire.operators.sequence import DEFAULT_BLOCK_LINES, running_aggregate
 from quire.operators.turns import CLOSING, OPENING
 from quire.session import stored
@@ -72,18 +73,14 @@ def character_lines(scripts: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES)
 
 def write_character_files(lines: DataFrame, root: str) -> None:
     """Write each character's lines as one UTF-8 text file,
-    ``<root>/character=<name>/play=<play_id>_characters/part-*.txt``.
+    ``<root>/plays/<play_id>_characters/<name>.txt``.
 
     ``<name>`` holds the start of the character's name and a hash of all of it, so
     that names of any length and with any signs get files of their own. Files of
-    the same characters from an earlier run are replaced.
+    the same characters from an earlier run are replaced, each once it is complete.
+    Tasks write them under their own names, so the driver moves none.
     """
     readable = F.regexp_replace(F.substring("speaker", 1, 40), "[^A-Za-z0-9]+", "-")
-    named = lines.select(
-        F.concat(readable, F.lit("-"), F.md5("speaker")).alias("character"),
-        F.concat(F.col("play_id").cast("string"), F.lit("_characters")).alias("play"), "line_no", "text",
-    )
-    (
-        named.repartition("character", "play").sortWithinPartitions("character", "play", "line_no").drop("line_no")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("character", "play").text(root)
-    )
+    path = F.concat(F.lit("plays/"), F.col("play_id").cast("string"), F.lit("_characters/"), readable, F.lit("-"), F.md5("speaker"), F.lit(".txt"))
+    named = lines.select(path.alias("path"), "line_no", "text").repartition("path").sortWithinPartitions("path", "line_no")
+    named.select("path", "text").mapInArrow(file_writer(root), "files long").agg(F.sum("files")).collect()

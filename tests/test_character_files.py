@@ -1,5 +1,8 @@
 """Dialogue files cut from acting scripts."""
 
+from hashlib import md5
+from pathlib import Path
+
 from quire.operators.dialogue_files import character_lines, write_character_files
 from quire.sources.files import read_lines
 
@@ -35,3 +38,11 @@ def test_one_file_per_character_and_reruns_replace(spark, scratch):
     got = [(r["path"], r["text"]) for r in read_lines(spark, scratch).collect()]
     assert len(got) == lines.count() + len(names)
     assert len({path for path, _ in got}) == 6 + len(names)
+
+
+def test_files_have_names_of_their_own(spark, scratch):
+    write_character_files(lines_of(spark, 1000), scratch)
+    found = sorted(str(p.relative_to(scratch)) for p in Path(scratch).rglob("*") if p.is_file() and p.suffix != ".crc")
+    names = [f"{name}-{md5(who.encode()).hexdigest()}.txt" for name, who in (("Ann", "Ann"), ("Bob", "Bob"), ("a-b", "a/b"))]
+    assert found == sorted(f"plays/{play}_characters/{name}" for play in (1, 2) for name in names)
+    assert Path(scratch, f"plays/1_characters/{names[1]}").read_text() == "<ACT 1><SCENE 1><SPEECH 1>\nA friend.\n</SPEECH 1>\n"
