@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -20,16 +21,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
-from quire.functions.tasks import sparse_builder
+from quire.functions.tasks import nearest_in_block, sparse_builder
 from quire.operators.ranking import top_n_per_group
 from quire.plans.plays import word_counts_by_play
 from quire.plans.words import CORPUS_WORDS_SQL
-from quire.session import checkpoint_root, work_dir
+from quire.session import checkpoint_root, stored, work_dir
 from quire.sources.tables import plays as plays_table
 
 log = logging.getLogger("quire.learn")
 
 FEATURES = 1 << 18
+# Rows and columns of a block when all plays are compared.
+SIDE = 1024
 
 
 _sparse = F.udf(sparse_builder(FEATURES), VectorUDT())
@@ -136,35 +139,34 @@ def similar_plays(spark: SparkSession, data_dir: str, k: int = 5, glob: str = T.
     Shared-word counts for every pair of plays come from the sparse product
     of the play-by-word incidence matrix with its transpose (MLlib
     ``BlockMatrix``), which multiplies blocks instead of emitting every pair
-    of plays that share each word. Plays that share nothing have Jaccard 0
-    and fill the ranking, lowest id first, when a play has fewer than K
-    overlapping plays.
+    of plays that share each word. Only each play's K best partners of a block
+    leave it. Plays that share nothing have Jaccard 0 and fill the ranking,
+    lowest id first, when a play has fewer than K overlapping plays.
     """
     checkpoint_root(spark)
-    vocab = word_counts_by_play(spark, data_dir, glob).where(F.col("word") != "").select("play_id", "word")
+    vocab = stored(word_counts_by_play(spark, data_dir, glob).where(F.col("word") != "").select("play_id", "word"), "play-words")
     sizes = vocab.groupBy("play_id").agg(F.count(F.lit(1)).alias("size"))
     play_index = sizes.select(
         "play_id", "size", (F.dense_rank().over(Window.orderBy("play_id")) - 1).alias("pi")
     ).checkpoint()
-    words = vocab.select("word").distinct().rdd.map(lambda r: r[0]).zipWithIndex().toDF(["word", "wi"])
+    # A word of a single play is shared by no pair.
+    several = vocab.groupBy("word").agg(F.count(F.lit(1)).alias("plays")).where("plays > 1")
+    words = several.select("word").rdd.map(lambda r: r[0]).zipWithIndex().toDF("word string, wi long")
     entries = (
         vocab.join(play_index.select("play_id", "pi"), "play_id")
         .join(words, "word")
         .select("pi", "wi")
         .rdd.map(lambda r: MatrixEntry(r[0], r[1], 1.0))
     )
-    incidence = CoordinateMatrix(entries).toBlockMatrix(1024, 1024)
-    shared = incidence.multiply(incidence.transpose()).toCoordinateMatrix().entries
-    pairs = spark.createDataFrame(
-        shared.filter(lambda e: e.i != e.j).map(lambda e: (int(e.i), int(e.j), float(e.value))),
-        "pi long, pj long, shared double",
-    )
-    a = play_index.select(F.col("pi"), F.col("play_id"), F.col("size").alias("size_a"))
-    b = play_index.select(F.col("pi").alias("pj"), F.col("play_id").alias("other_play_id"), F.col("size").alias("size_b"))
-    scored = pairs.join(a, "pi").join(b, "pj").select(
-        "play_id", "other_play_id",
-        (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("jaccard"),
-    )
+    known = play_index.orderBy("play_id").toPandas()  # two numbers for each play
+    scored = spark.createDataFrame([], "play_id long, other_play_id long, jaccard double")
+    columns = several.count()
+    if columns:
+        # Both factors of the product are made from these blocks.
+        incidence = CoordinateMatrix(entries, len(known), columns).toBlockMatrix(SIDE, SIDE).persist(StorageLevel.MEMORY_AND_DISK)
+        shared = incidence.multiply(incidence.transpose())
+        nearest = nearest_in_block(known["play_id"].to_numpy(), known["size"].to_numpy(), k, SIDE)
+        scored = stored(spark.createDataFrame(shared.blocks.flatMap(nearest), scored.schema), "nearest-plays")
     # Zero-overlap partners: the 2K+1 lowest play ids are enough to fill any
     # play's ranking, so this side has a fixed size bound.
     lowest = play_index.orderBy("play_id").limit(2 * k + 1).select(F.col("play_id").alias("other_play_id"))

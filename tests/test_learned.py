@@ -67,3 +67,18 @@ def test_central_characters_solve_the_equations(spark, data_root):
         for name, score, received in zip(cast, solution, w.sum(axis=0)):
             assert scores[play, name]["score"] == pytest.approx(score, rel=1e-3)
             assert scores[play, name]["replies_received"] == received
+
+
+def test_similar_plays_across_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(learn, "SIDE", 2)
+    texts = ["a b c d", "a b c", "a b x", "d y", "z", "a b c d"]
+    files = [(i, f"m/P{i}_characters/C", 10 * i) for i in range(len(texts))]
+    lines = [(i, i, files[i][1], 1, text) for i, text in enumerate(texts)]
+    spark.createDataFrame(files, "file_id long, path string, play_id long").write.parquet(f"{tmp_path}/corpus_files.parquet")
+    spark.createDataFrame(lines, "line_id long, file_id long, path string, line_no long, text string").write.parquet(f"{tmp_path}/script_lines.parquet")
+    sets = {10 * i: set(text.split()) for i, text in enumerate(texts)}
+    want = set()
+    for a in sets:
+        others = sorted((-len(sets[a] & sets[b]) / len(sets[a] | sets[b]), b) for b in sets if b != a)
+        want |= {(a, rank, b, -score) for rank, (score, b) in enumerate(others[:3], 1)}
+    assert {tuple(r) for r in learn.similar_plays(spark, str(tmp_path), k=3).collect()} == want
