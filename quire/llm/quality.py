@@ -69,13 +69,13 @@ def _surest(pool: DataFrame, score: str, share_good: float, n_labelled: int) ->
 
 
 def _described(docs: DataFrame) -> DataFrame:
-    return docs.withColumns(page_facts("text")).withColumn("words", words_of("text")).drop("text")
+    """``docs`` with page facts and distinct ``words`` in place of their text."""
+    return docs.withColumns(page_facts("text")).withColumn("words", F.array_distinct(words_of("text"))).drop("text")
 
 
 def _chosen(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that ``labels`` name, ready for training."""
-    likely = with_likely(docs, "doc_id", labels).where("likely").drop("likely")
-    return stored(_described(likely.join(labels, "doc_id")), "training")
+    """The documents that ``labels`` name, with what it says of them."""
+    return with_likely(docs, "doc_id", labels).where("likely").drop("likely").join(labels, "doc_id")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -90,13 +90,15 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
     order = [F.xxhash64("doc_id", F.lit("quality")), F.col("doc_id")]
     some = stored(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(*order).limit(TRAINING_ROWS), "labels")
-    rows = _chosen(docs, some.withColumn("weight", F.lit(1.0)))
+    rows = stored(_described(_chosen(docs, some.withColumn("weight", F.lit(1.0)))), "training")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     training, held = rows.where(~held_out), rows.where(held_out)
     kinds = [x.agg(F.min("label"), F.max("label"), F.avg("label"), F.count("*")).first() for x in (training, held)]
     if any(k[0] == k[1] for k in kinds):
         return docs.select("doc_id", F.lit(1.0).alias("p_good"), F.lit(True).alias("good"))
 
+    # Texts are long to read, and every round scores all of them.
+    described = stored(_described(docs), "described")
     for_text = for_page = training
     for round_ in range(ROUNDS + 1):
         vocabulary = telling_words(for_text, "words", ["label"])
@@ -104,20 +106,20 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         page_model = _page_model().fit(for_page)
         if round_ == ROUNDS:
             break
-        by_text = scored(with_presence(_described(docs), "words", vocabulary, "present"), text_model, "present", "by_text").drop("present", "words")
+        by_text = scored(with_presence(described, "words", vocabulary, "present"), text_model, "present", "by_text").drop("present", "words")
         both = _page_scores(by_text, page_model).groupBy("doc_id").agg(F.avg("by_text").alias("by_text"), F.avg("by_page").alias("by_page"))
         pool = stored(both.join(known, "doc_id", "left_anti"), "pool")
         if pool.isEmpty():
             break
-        for_page = training.unionByName(_chosen(docs, _surest(pool, "by_text", *kinds[0][2:])))
-        for_text = training.unionByName(_chosen(docs, _surest(pool, "by_page", *kinds[0][2:])))
+        for_page = training.unionByName(stored(_chosen(described, _surest(pool, "by_text", *kinds[0][2:])), "training"))
+        for_text = training.unionByName(stored(_chosen(described, _surest(pool, "by_page", *kinds[0][2:])), "training"))
 
     def views(rows: DataFrame) -> DataFrame:
         found = scored(with_presence(rows, "words", vocabulary, "present"), text_model, "present", "by_text").drop("present", "words")
         return _page_scores(found, page_model).withColumn("views", array_to_vector(F.array(_logit("by_text"), _logit("by_page"))))
 
     combined = LogisticRegression(featuresCol="views", labelCol="label", regParam=1e-3).fit(views(held))
-    found = views(_described(docs))
+    found = views(described)
     found = scored(found.select("doc_id", "views"), combined, "views", "p_good")
     return found.select("doc_id", "p_good", (F.col("p_good") >= 0.5).alias("good"))
 

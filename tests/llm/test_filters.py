@@ -57,6 +57,14 @@ def test_every_unlabelled_document_can_teach(labelled, monkeypatch):
     assert pools == [152] * 2 * quality.ROUNDS
 
 
+def test_quality_reads_texts_once(labelled, monkeypatch):
+    docs, labels = labelled
+    read, described = [], quality._described
+    monkeypatch.setattr(quality, "_described", lambda rows: read.append(rows) or described(rows))
+    assert quality.score_quality(docs, labels).count() == docs.count()
+    assert len(read) == 2  # the labelled documents, then all
+
+
 def test_url_rules_and_reputation(spark):
     urls = [
         "http://WWW.Example.org/es/1?x", "https://example.org/en/12", "x://a.com/de/#a", "http://b.com/fr/", "http://c.net", "no scheme", None,
