@@ -7,18 +7,23 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+
 # The tokenizers' split rules never join characters across the place where a
 # run of white space begins, so a text's ids are those of these pieces in turn.
-_PIECE = re.compile(r"\s*\S+|\s+")
+_PIECE = re.compile(r"\s*+\S++|\s++")
 # White space to Python's patterns but not to the tokenizers': no splitting.
 _UNSURE = re.compile("[\x1c-\x1f]")
 
+# A token that parts pieces encoded as one text.
+_BETWEEN = "\U0010fffd"
+
 # Pieces remembered per task, and the longest that is worth it.
 REMEMBERED = 100_000
 LONGEST = 100
-# New pieces encoded in one call; its full results take about 1 KB each.
-CALL = 4096
-# Characters of text whose new words are encoded in one call.
+# New pieces encoded as one text.
+CALL = 64
+# Characters of text whose new words are looked for at once.
 TOGETHER = 1 << 20
 
 
@@ -33,15 +38,34 @@ class TextEncoder:
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
 
+        self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.add_tokens([AddedToken(_BETWEEN, normalized=False)])
+        self.between = self.tokenizer.token_to_id(_BETWEEN)
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text. One call for many costs far less than many."""
         for i in range(0, len(texts), CALL):
-            for found in self.tokenizer.encode_batch_fast(texts[i : i + CALL], add_special_tokens=False):
-                yield array("I", found.ids).tobytes()
+            some = texts[i : i + CALL]
+            joined = _BETWEEN.join(some)
+            if joined.count(_BETWEEN) >= len(some):
+                yield from self._encode_apart(some)
+                continue
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            data, at = ids.tobytes(), 0
+            for end in [*(4 * np.flatnonzero(ids == self.between)).tolist(), len(data)]:
+                yield data[at:end]
+                at = end + 4
+
+    def _encode_apart(self, texts: list[str]) -> Iterator[bytes]:
+        """The same for texts that hold the parting token's own character."""
+        from tokenizers import Tokenizer
+
+        for found in Tokenizer.from_str(self.definition).encode_batch_fast(texts, add_special_tokens=False):
+            yield array("I", found.ids).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; none for null and empty."""
@@ -55,16 +79,14 @@ class TextEncoder:
         yield from self._encode_together(held)
 
     def _encode_together(self, texts: list[str]) -> list[bytes]:
-        """One call for the new words of many texts costs far less than many."""
         pieces = [[t] if _UNSURE.search(t) else _PIECE.findall(t) for t in texts]
-        known = self.known
-        new = list(set().union(*pieces).difference(known))
+        known, used = self.known, set().union(*pieces)
+        new = list(used.difference(known))
         known.update(zip(new, self._encode(new)))
         found = [b"".join(map(known.__getitem__, p)) for p in pieces]
-        if len(known) > REMEMBERED:
-            known.clear()
-        else:
-            for p in new:
-                if len(p) > LONGEST:
-                    del known[p]
+        for p in new:
+            if len(p) > LONGEST:
+                del known[p]
+        if len(known) > REMEMBERED:  # the common words are among those just used
+            self.known = {p: known[p] for p in used if p in known}
         return found

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from quire.llm import packing, token_records
+from quire.llm import packing, token_records, tokens
 from quire.llm.tokens import TextEncoder, tokenizer_json
 
 TEXTS = [
@@ -29,6 +29,23 @@ def test_pieces_encode_as_the_whole_text(name):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(TEXTS)] == want
 
 
+def test_common_words_stay_known(monkeypatch):
+    monkeypatch.setattr(tokens, "TOGETHER", 1)
+    monkeypatch.setattr(tokens, "REMEMBERED", 5)
+    encoder, encoded = TextEncoder(tokenizer_json("byte_bpe_50k.json")), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: encoded.extend(texts) or encode(texts))
+    found = list(encoder.encode(f"common words n{i}" for i in range(20)))
+    assert len(set(found)) == 20 and encoded.count("common") == 1
+
+
+def test_any_character_can_be_encoded():
+    definition = tokenizer_json("byte_bpe_50k.json")
+    texts = [f"a {chr(c)}b {chr(c)}" for c in (0, 0xE000, 0xFFFD, 0x10FFFD, 0x10FFFF)]
+    want = [Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in TextEncoder(definition).encode(texts)] == want
+
+
 def test_records_read_back(spark, scratch):
     rows = [(i * 3, t) for i, t in enumerate(TEXTS)] + [(None, "no key"), (3, "again")]
     random.Random(1).shuffle(rows)
