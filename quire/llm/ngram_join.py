@@ -44,7 +44,7 @@ CHUNK_BITS = 14
 # Classes per n-gram up to which its pairs are formed one by one.
 LONG_LIST = 200
 # Pairs summed in memory before they are passed on.
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 18
 # Shingles of one part of a family, each document counting 1000 more.
 PART_SIZE = 4_000_000
 # N-grams multiplied at once.

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes of text hashed together; one longer text is hashed on its own.
-BLOCK_BYTES = 1 << 20
+# Bytes of text hashed together, in arrays of about eight times that size; one
+# longer text is hashed on its own.
+BLOCK_BYTES = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

@@ -3,10 +3,12 @@ vectors are made up for the tests."""
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from quire.llm import embedding_join, ngram_join
+from quire.llm import embedding_join, ngram_join, shingles
 from quire.llm.graph import components
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -136,3 +138,13 @@ def test_embeddings_link_within_their_length(spark):
     for i, v in rows:
         alike = [j for j, w in rows if len(v) == len(w) and np.dot(v, w) >= 0.95 * np.linalg.norm(v) * np.linalg.norm(w)]
         assert found[i].n_links == len(alike) - 1 > 0
+
+
+def test_shingles_take_little_memory(monkeypatch):
+    monkeypatch.setattr(shingles, "_powers", {})
+    texts = pa.array(["some words that come again and again " * 50] * 2000)
+    tracemalloc.start()
+    assert sum(len(s) for s in shingles.shingle_sets(texts, 5)) == 2000 * 7
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 << 20
