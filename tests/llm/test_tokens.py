@@ -39,6 +39,19 @@ def test_common_words_stay_known(monkeypatch):
     assert len(set(found)) == 20 and encoded.count("common") == 1
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_go_straight_to_the_model(monkeypatch, name):
+    definition = tokenizer_json(name)
+    encoder, joined = TextEncoder(definition), []
+    encode = encoder._encode_joined
+    monkeypatch.setattr(encoder, "_encode_joined", lambda texts: joined.extend(texts) or encode(texts))
+    texts = ["Plain words, größer Łódź!?\nNext word.", "e\u0301a a\u0301. don't I\u0307 İx \u0149a ǅ, x\n\ny a.b, a'.", "\nA\r\nB \nC %% D%#"]
+    want = [Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts[:1])] == want[:1]
+    assert set(joined) == {",", "!?", "\n", "."}
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+
+
 def test_any_character_can_be_encoded():
     definition = tokenizer_json("byte_bpe_50k.json")
     texts = [f"a {chr(c)}b {chr(c)}" for c in (0, 0xE000, 0xFFFD, 0x10FFFD, 0x10FFFF)]
